@@ -185,3 +185,30 @@ def patient_location(lds_address_history: DataFrame, locations: DataFrame) -> Da
     best = matched.groupBy("partner", "PATID").agg(
         F.max_by("location_id", F.struct("_start", "location_id")).alias("location_id"))
     return best.select("partner", "PATID", "location_id")
+
+
+def merge_crosswalk(existing: DataFrame, delivery: DataFrame, key: str, id_col: str,
+                    partners: Mapping[str, int]) -> DataFrame:
+    """Upsert a delivery's keys into an issued layout-A crosswalk.
+
+    Issued ids never change. A new key in bucket ``b`` with 0-based rank ``r`` among the new
+    keys of its partner and bucket gets ``seq = (level + r) * 4096 + b``, where ``level`` is
+    one past the highest level the partner has issued, so it cannot meet an issued id.
+    Repeating the merge with the same delivery adds nothing.
+    """
+    from harmonia.functions.ids import N_BUCKETS, bucket_of, id_from_seq
+    from pyspark.sql import Window
+
+    old = existing.select("partner", key, id_col)
+    new_keys = delivery.select("partner", key).distinct().join(old.select("partner", key), ["partner", key],
+                                                               "left_anti")
+    # One row per partner (the registry bounds it to 100 rows).
+    levels = old.groupBy("partner").agg(
+        (F.max(F.floor(F.col(id_col) / F.lit(100)) / F.lit(N_BUCKETS)).cast("long") + F.lit(1)).alias("_level"))
+    staged = new_keys.withColumn("_b", bucket_of(F.col(key))).join(F.broadcast(levels), "partner", "left")
+    w = Window.partitionBy("partner", "_b").orderBy(F.col(key).asc_nulls_first())
+    rank = (F.row_number().over(w) - 1).cast("long")
+    seq = (F.coalesce(F.col("_level"), F.lit(0)).cast("long") + rank) * F.lit(N_BUCKETS) + F.col("_b")
+    minted = staged.withColumn(id_col, id_from_seq(seq, F.col("partner"), partners, None)).select(
+        "partner", key, id_col)
+    return old.unionByName(minted)
