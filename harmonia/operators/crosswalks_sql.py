@@ -109,3 +109,17 @@ m AS (SELECT a.partner, a.PATID, a.start, l.location_id FROM addr a
 SELECT partner, PATID, arg_max(location_id, (start, location_id)) AS location_id
 FROM m GROUP BY partner, PATID
 """
+
+_DEATH_KEY = ("PATID", "DEATH_CAUSE", "DEATH_CAUSE_CODE", "DEATH_CAUSE_TYPE", "DEATH_CAUSE_SOURCE")
+_DEATH_HASH = "to_json([" + ", ".join(f"coalesce('v' || {c}, 'n')" for c in _DEATH_KEY) + "])"
+
+IDS_DEATH_CAUSE_SQL = f"""
+WITH {PARTNERS_CTE},
+k AS (SELECT DISTINCT partner, {', '.join(_DEATH_KEY)} FROM death_cause),
+b AS (SELECT *, ('0x' || substr(md5(CAST({_DEATH_HASH} AS VARCHAR)), 1, 3))::BIGINT AS _b FROM k)
+SELECT b.partner, {', '.join('b.' + c for c in _DEATH_KEY)},
+       (((row_number() OVER (PARTITION BY b.partner, b._b ORDER BY
+           {', '.join(f'b.{c} ASC NULLS FIRST' for c in _DEATH_KEY)}) - 1) * 4096 + b._b) * 100 + 13) * 100 + pr.p
+         AS omop_id
+FROM b JOIN partners pr ON pr.partner = b.partner
+"""

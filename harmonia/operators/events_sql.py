@@ -177,7 +177,7 @@ JOIN ({X.IDS_VITAL_SQL}) o ON o.partner = f.partner AND o.VITALID = f.VITALID AN
 LEFT JOIN ({X.IDS_VISIT_SQL}) v ON v.partner = f.partner AND v.ENCOUNTERID = f.ENCOUNTERID
 """
 
-EVENTS_DEATH_CAUSE_STAGING_SQL = f"""
+EVENTS_DEATH_CAUSE_SQL = f"""
 SELECT {_select({
     'common_id': 'o.omop_id', 'person_id': 'p.person_id',
     'event_start_date': "DATE '1900-01-01'", 'event_end_date': "DATE '1900-01-01'",
@@ -193,8 +193,7 @@ SELECT {_select({
 })}
 FROM death_cause f
 JOIN ({X.IDS_PERSON_SQL}) p ON p.partner = f.partner AND p.PATID = f.PATID
-JOIN (SELECT DISTINCT partner, PATID, DEATH_CAUSE, DEATH_CAUSE_CODE, DEATH_CAUSE_TYPE, DEATH_CAUSE_SOURCE,
-             0 AS omop_id FROM death_cause) o
+JOIN ({X.IDS_DEATH_CAUSE_SQL}) o
   ON o.partner = f.partner AND o.PATID IS NOT DISTINCT FROM f.PATID
  AND o.DEATH_CAUSE IS NOT DISTINCT FROM f.DEATH_CAUSE AND o.DEATH_CAUSE_CODE IS NOT DISTINCT FROM f.DEATH_CAUSE_CODE
  AND o.DEATH_CAUSE_TYPE IS NOT DISTINCT FROM f.DEATH_CAUSE_TYPE

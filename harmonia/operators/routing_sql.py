@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from harmonia.operators.events_sql import (EVENTS_DEATH_CAUSE_STAGING_SQL, EVENTS_DIAGNOSIS_SQL,
+from harmonia.operators.events_sql import (EVENTS_DEATH_CAUSE_SQL, EVENTS_DIAGNOSIS_SQL,
                                            EVENTS_LAB_PROCEDURE_SQL, EVENTS_LAB_RESULT_SQL, EVENTS_PROCEDURE_SQL,
                                            EVENTS_VITAL_SQL)
 from harmonia.operators.vocabulary_sql import ROUTING_MAP_SQL
 
-# Death-cause event ids are left open, so the stated events carry a placeholder id there.
 EVENTS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({s})" for s in (EVENTS_LAB_RESULT_SQL, EVENTS_LAB_PROCEDURE_SQL, EVENTS_PROCEDURE_SQL,
-                                      EVENTS_DIAGNOSIS_SQL, EVENTS_VITAL_SQL, EVENTS_DEATH_CAUSE_STAGING_SQL))
+                                      EVENTS_DIAGNOSIS_SQL, EVENTS_VITAL_SQL, EVENTS_DEATH_CAUSE_SQL))
 
 ROUTED_SQL = f"""
 SELECT e.*, m.domain, m.source_concept_id AS routed_source_concept_id, m.concept_id AS routed_concept_id

@@ -50,6 +50,11 @@ LDS_ADDRESS_HISTORY_SUPPLEMENTARY_SQL = _supp(
     + f" LEFT JOIN ({ADDRESS_LOCATIONS_SQL}) l ON l.partner = f.partner AND l.zip = f.ADDRESS_ZIP5",
     "o.address_id, p.person_id, l.location_id", "lds_address_history")
 
-# Death-cause ids are left open; this states every other column of the table.
-DEATH_CAUSE_SUPPLEMENTARY_ROWS_SQL = _supp("death_cause", "death_cause", _PERSON,
-                                           "p.person_id", "DEATH_CAUSE")
+DEATH_CAUSE_SUPPLEMENTARY_SQL = _supp(
+    "death_cause", "death_cause",
+    _PERSON + f""" JOIN ({X.IDS_DEATH_CAUSE_SQL}) o ON o.partner = f.partner
+    AND o.PATID IS NOT DISTINCT FROM f.PATID AND o.DEATH_CAUSE IS NOT DISTINCT FROM f.DEATH_CAUSE
+    AND o.DEATH_CAUSE_CODE IS NOT DISTINCT FROM f.DEATH_CAUSE_CODE
+    AND o.DEATH_CAUSE_TYPE IS NOT DISTINCT FROM f.DEATH_CAUSE_TYPE
+    AND o.DEATH_CAUSE_SOURCE IS NOT DISTINCT FROM f.DEATH_CAUSE_SOURCE""",
+    "o.omop_id AS death_cause_supplementary_id, p.person_id", "DEATH_CAUSE")

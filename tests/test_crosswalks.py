@@ -19,6 +19,7 @@ CASES = [
     ("ids_prescribing", Q.IDS_PRESCRIBING_SQL),
     ("ids_vital", Q.IDS_VITAL_SQL),
     ("patient_location", Q.PATIENT_LOCATION_SQL),
+    ("ids_death_cause", Q.IDS_DEATH_CAUSE_SQL),
 ]
 
 

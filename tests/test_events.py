@@ -10,6 +10,7 @@ CASES = [
     ("events_procedure", Q.EVENTS_PROCEDURE_SQL),
     ("events_diagnosis", Q.EVENTS_DIAGNOSIS_SQL),
     ("events_vital", Q.EVENTS_VITAL_SQL),
+    ("events_death_cause", Q.EVENTS_DEATH_CAUSE_SQL),
 ]
 
 
@@ -18,11 +19,3 @@ CASES = [
 def test_events_match_sql(spark, request, tables, name, sql):
     root = request.getfixturevalue(tables)
     assert_same(getattr(catalog, name)(spark, root), duck(root), sql)
-
-
-@pytest.mark.parametrize("tables", ["sf0001", "odd"])
-def test_death_cause_events_match_sql_apart_from_ids(spark, request, tables):
-    root = request.getfixturevalue(tables)
-    df = catalog.events_death_cause(spark, root)
-    cols = [c for c in df.columns if c != "common_id"]
-    assert_same(df, duck(root), Q.EVENTS_DEATH_CAUSE_STAGING_SQL, cols)

@@ -14,6 +14,7 @@ CASES = [
     ("provider_supplementary", Q.PROVIDER_SUPPLEMENTARY_SQL),
     ("vital_supplementary", Q.VITAL_SUPPLEMENTARY_SQL),
     ("lds_address_history_supplementary", Q.LDS_ADDRESS_HISTORY_SUPPLEMENTARY_SQL),
+    ("death_cause_supplementary", Q.DEATH_CAUSE_SUPPLEMENTARY_SQL),
 ]
 
 
@@ -22,9 +23,3 @@ CASES = [
 def test_supplementary_matches_sql(spark, request, tables, name, sql):
     root = request.getfixturevalue(tables)
     assert_same(getattr(catalog, name)(spark, root), duck(root), sql)
-
-
-def test_death_cause_supplementary_rows(spark, odd):
-    df = catalog.death_cause_supplementary(spark, odd)
-    cols = [c for c in df.columns if c != "death_cause_supplementary_id"]
-    assert_same(df, duck(odd), Q.DEATH_CAUSE_SUPPLEMENTARY_ROWS_SQL, cols)
