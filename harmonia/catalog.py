@@ -154,3 +154,24 @@ def merge_person_crosswalk(existing: DataFrame, delivery: DataFrame, spark: Spar
     """Upsert a patient delivery into an issued person crosswalk."""
     from harmonia.registry import DEFAULT_PARTNERS
     return merge_crosswalk(existing, delivery, "PATID", "person_id", DEFAULT_PARTNERS)
+
+
+# Jobs -----------------------------------------------------------------------------------
+def build_crosswalks(spark, root):
+    """Build, check and store every crosswalk and concept map in a new folder of the shared
+    checkpoint folder; returns the stored crosswalk sizes per partner."""
+    from harmonia.plans import jobs
+    from harmonia.plans.storage import run_dir
+    return jobs.build_crosswalks(conversion(spark, root), run_dir(spark, "crosswalks"))
+
+
+def convert_all(spark, root):
+    """Build and store the crosswalks, then convert every table from the stored ones; returns
+    the rows written per table and partner."""
+    from harmonia.plans import jobs
+    from harmonia.plans.storage import run_dir
+    maps_dir = run_dir(spark, "crosswalks")
+    conv = conversion(spark, root)
+    jobs.build_crosswalks(conv, maps_dir)
+    stored = Conversion(spark, conv.sources, conv.run_ts, conv.partners, jobs.stored_mappings(spark, maps_dir))
+    return jobs.convert_all(stored, run_dir(spark, "omop"))

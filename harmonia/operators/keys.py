@@ -17,9 +17,20 @@ def resolve_required(facts: DataFrame, xwalk: DataFrame, fact_key: str, xwalk_ke
     return facts.join(x, ["partner", fact_key], "inner")
 
 
+# Columns preferred for spreading NULL-key rows: a fact's own id when it already has one.
+SPREAD_PREFERENCE = ("common_id", "drug_exposure_id", "visit_occurrence_id", "address_id", "care_site_id",
+                     "person_id")
+
+
 def resolve_optional(facts: DataFrame, xwalk: DataFrame, fact_key: str, xwalk_key: str,
-                     id_col: str, alias: str) -> DataFrame:
-    """Left join on (partner, key): an unmatched or NULL key gives a NULL id."""
+                     id_col: str, alias: str, spread_by: list[str] | None = None) -> DataFrame:
+    """Left join on (partner, key): an unmatched or NULL key gives a NULL id.
+
+    Rows with a NULL key are spread by a hash of ``spread_by`` (by default the fact's own id),
+    so that only the columns the query needs are read.
+    """
+    if spread_by is None:
+        spread_by = [next((c for c in SPREAD_PREFERENCE if c in facts.columns), facts.columns[0])]
     x = xwalk.select(
         F.col("partner").alias("_x_partner"),
         F.col(xwalk_key).alias("_x_key"),
@@ -27,7 +38,7 @@ def resolve_optional(facts: DataFrame, xwalk: DataFrame, fact_key: str, xwalk_ke
         F.col(id_col).alias(alias),
     )
     spread = F.when(F.col(fact_key).isNull(),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(NULL_SPREAD)).cast("int")
+                    F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NULL_SPREAD)).cast("int")
                     ).otherwise(F.lit(0))
     f = facts.withColumn("_f_spread", spread)
     cond = ((f["partner"] == x["_x_partner"]) & (f[fact_key] == x["_x_key"])
