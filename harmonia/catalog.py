@@ -175,3 +175,38 @@ def convert_all(spark, root):
     jobs.build_crosswalks(conv, maps_dir)
     stored = Conversion(spark, conv.sources, conv.run_ts, conv.partners, jobs.stored_mappings(spark, maps_dir))
     return jobs.convert_all(stored, run_dir(spark, "omop"))
+
+
+def write_chunked_extract(spark, root, max_rows: int = 1000):
+    """Write the diagnosis table as headed TSV files of at most ``max_rows`` rows each, in a new
+    folder of the shared checkpoint folder; returns (file, rows) read back from each file."""
+    from pyspark.sql import functions as F
+    from harmonia.plans.storage import run_dir
+    from harmonia.sources.delimited import CSV_OPTIONS, write_chunked
+    path = run_dir(spark, "extract-diagnosis")
+    write_chunked(TableSet(spark, root)["diagnosis"], path, max_rows)
+    back = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return back.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def split_timestamps(df: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_date`` and ``<column>_time`` (HH:MM:SS) split from date-and-time text."""
+    from harmonia.functions.dates import split_timestamp
+    parts = split_timestamp(column)
+    return df.withColumn(f"{column}_date", parts["date"]).withColumn(f"{column}_time", parts["time"])
+
+
+def pseudonymize_patients(spark, root, secret: str):
+    """One-way partner-specific patient tokens for every patient of demographic or diagnosis."""
+    tables = TableSet(spark, root)
+    return S.pseudonymize_ids([tables["demographic"], tables["diagnosis"]], secret)
+
+
+def land_source_extracts(spark, extract_root, out_root, tables):
+    from harmonia.plans import jobs
+    return jobs.land_source_extracts(spark, extract_root, out_root, tables)
+
+
+def land_vocabulary(spark, export_root, out_root):
+    from harmonia.plans import jobs
+    return jobs.land_vocabulary(spark, export_root, out_root)

@@ -51,7 +51,8 @@ def land_source_extracts(spark: SparkSession, extract_root: str, out_root: str,
         columns = [c for c in SOURCE_COLUMNS[table] if c != "partner"]
         df = read_delimited(spark, f"{extract_root}/{table}/*/", columns, multi_line=multi_line,
                             required=_key_columns(table))
-        partner = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+        partner = F.regexp_replace(folder, r"^partner=", "")
         df = df.select(partner.alias("partner"), *columns)
         write_table(df, f"{out_root}/{table}", ("partner",))
         stored = spark.read.parquet(f"{out_root}/{table}")
@@ -104,6 +105,7 @@ def build_crosswalks(conv: Conversion, out_root: str) -> DataFrame:
     write_table(conv.address_locations, f"{out_root}/address_locations", ("partner",))
     for name in CONCEPT_MAPS:
         write_table(conv.concept_map(name), f"{out_root}/{name}")
+    write_table(conv.routing_map, f"{out_root}/routing_map")
     stored = {name: spark.read.parquet(f"{out_root}/{name}") for name in CROSSWALKS}
     check_unique_ids(stored)
     return _union([df.groupBy("partner").agg(F.count(F.lit(1)).alias("n_ids"))
@@ -112,7 +114,7 @@ def build_crosswalks(conv: Conversion, out_root: str) -> DataFrame:
 
 def stored_mappings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Crosswalks and maps written by :func:`build_crosswalks`."""
-    names = CROSSWALKS + ("patient_location", "address_locations") + CONCEPT_MAPS
+    names = CROSSWALKS + ("patient_location", "address_locations", "routing_map") + CONCEPT_MAPS
     return {name: spark.read.parquet(f"{root}/{name}") for name in names}
 
 
