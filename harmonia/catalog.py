@@ -210,3 +210,11 @@ def land_source_extracts(spark, extract_root, out_root, tables):
 def land_vocabulary(spark, export_root, out_root):
     from harmonia.plans import jobs
     return jobs.land_vocabulary(spark, export_root, out_root)
+
+
+def measurement_value_profile(spark, root):
+    return R.measurement_value_profile(conversion(spark, root).routed_table("measurement"))
+
+
+def visit_type_summary(spark, root):
+    return R.visit_type_summary(conversion(spark, root).visit_occurrence)

@@ -139,3 +139,9 @@ JOIN ({X.IDS_PRESCRIBING_SQL}) o ON o.partner = f.partner AND o.PRESCRIBINGID =
 LEFT JOIN ({X.IDS_VISIT_SQL}) v ON v.partner = f.partner AND v.ENCOUNTERID = f.ENCOUNTERID
 LEFT JOIN ({X.IDS_PROVIDER_SQL}) pv ON pv.partner = f.partner AND pv.PROVIDERID = f.RX_PROVIDERID
 """
+
+VISIT_TYPE_SUMMARY_SQL = f"""
+SELECT partner, visit_concept_id, count(*) AS visits, count(DISTINCT person_id) AS patients,
+       count(*) FILTER (WHERE visit_end_date = DATE '1900-01-01') AS open_ended_visits
+FROM ({VISIT_OCCURRENCE_SQL}) GROUP BY partner, visit_concept_id
+"""

@@ -71,3 +71,9 @@ ROUTING_SUMMARY_SQL = f"""
 SELECT mapped_from, domain, count(*) AS rows, count(DISTINCT person_id) AS patients
 FROM ({ROUTED_SQL}) GROUP BY mapped_from, domain
 """
+
+MEASUREMENT_VALUE_PROFILE_SQL = f"""
+SELECT partner, measurement_concept_id, unit_source_value, count(*) AS rows, count(value_as_number) AS numeric_rows,
+       min(value_as_number) AS min_value, max(value_as_number) AS max_value, avg(value_as_number) AS mean_value
+FROM ({MEASUREMENT_SQL}) GROUP BY partner, measurement_concept_id, unit_source_value
+"""

@@ -125,3 +125,27 @@ def routing_map(source_map: DataFrame, relationship: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Largest unit table, in rows, that is shipped to every task; the UCUM vocabulary is about 1,000.
+BROADCAST_UNIT_ROWS = 100_000
+
+
+def unit_concepts_from_vocabulary(concept: DataFrame) -> DataFrame:
+    """Unit text to unit concept from the vocabulary's UCUM concepts (exact case).
+
+    Extends the built-in list of common lab units; a code listed twice keeps its least id.
+    """
+    units = concept.where((F.col("vocabulary_id") == "UCUM") & (F.col("domain_id") == "Unit"))
+    return units.groupBy(F.col("concept_code").alias("unit_source_value")).agg(
+        F.min(F.col("concept_id").cast("int")).alias("vocabulary_unit_concept_id"))
+
+
+def with_vocabulary_units(events: DataFrame, unit_concepts: DataFrame) -> DataFrame:
+    """Fill ``unit_concept_id`` from the vocabulary where the built-in list has no entry."""
+    u = unit_concepts
+    if u.count() <= BROADCAST_UNIT_ROWS:
+        u = F.broadcast(u)
+    joined = events.join(u, "unit_source_value", "left")
+    filled = F.coalesce(F.col("unit_concept_id"), F.col("vocabulary_unit_concept_id"))
+    return joined.withColumn("unit_concept_id", filled).drop("vocabulary_unit_concept_id").select(*events.columns)

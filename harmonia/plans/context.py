@@ -60,8 +60,9 @@ class Conversion:
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame],
                  run_timestamp: _dt.datetime | None = None, partners: Mapping[str, int] | None = None,
-                 stored: Mapping[str, DataFrame] | None = None):
+                 stored: Mapping[str, DataFrame] | None = None, vocabulary_units: bool = False):
         self.spark = spark
+        self.vocabulary_units = vocabulary_units
         self.sources = sources
         self.run_ts = run_timestamp or default_run_timestamp()
         self.partners = validate_registry(partners or DEFAULT_PARTNERS)
@@ -193,8 +194,11 @@ class Conversion:
     # Staged events ---------------------------------------------------------------------
     @cached_property
     def events_lab_result(self):
-        return C.events_lab_result(self.src("lab_result_cm"), self.ids_person, self.ids_lab_result,
-                                   self.ids_visit, self.run_ts)
+        events = C.events_lab_result(self.src("lab_result_cm"), self.ids_person, self.ids_lab_result,
+                                     self.ids_visit, self.run_ts)
+        if self.vocabulary_units:
+            events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
+        return events
 
     @cached_property
     def events_lab_procedure(self):

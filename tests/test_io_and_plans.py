@@ -133,3 +133,16 @@ def test_cdm_source_uses_vocabulary_version_without_collect(spark):
                                        "vocabulary_id string, vocabulary_version string")
     row = E.cdm_source(harvest, vocabulary, RUN_TS).collect()[0]
     assert (row.cdm_source_name, row.vocabulary_version, row.cdm_version_concept_id) == ("Site A", "v5 2023", 756265)
+
+
+def test_vocabulary_units_fill_unlisted_units(spark):
+    from harmonia.operators import vocabulary as V
+    from harmonia.schemas import VOCABULARY_SCHEMAS
+    concept = spark.createDataFrame(
+        [(8645, "unit", "Unit", "UCUM", "Unit", "S", "U/L", dt.date(2000, 1, 1), dt.date(2099, 12, 31), None)],
+        VOCABULARY_SCHEMAS["concept"])
+    events = spark.createDataFrame([("U/L", None), ("mg/dL", 8840), (None, None)],
+                                   "unit_source_value string, unit_concept_id int")
+    got = sorted(tuple(r) for r in V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(concept))
+                 .collect() if r[0] is not None)
+    assert got == [("U/L", 8645), ("mg/dL", 8840)]
