@@ -45,15 +45,20 @@ def mint_ids(
     hash_col: Column | None = None,
     group_cols: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
+    pre_aggregate: bool = False,
 ) -> DataFrame:
     """One row per distinct (partner, *group_cols, *key_cols) of ``keys`` with a repeatable id.
 
     ``hash_col`` is the text hashed for the bucket (the single key column by default);
     ``group_cols`` split a partner's keys into independent id spaces (such as one per vital
     measure, each with its own offset); ``extra_aggs`` are aggregates computed per key, such
-    as a least SOURCE. Repeated keys are collapsed by an aggregation that already shares the
+    as a least SOURCE.
+
+    Mostly-unique keys (fact ids) are collapsed by an aggregation that already shares the
     window's (partner, group, bucket) partitioning, so minting costs one shuffle of the key
-    columns.
+    columns. Keys repeated on many rows (zips, facilities) set ``pre_aggregate``: they are
+    first combined map-side, so only distinct keys cross the network, then redistributed by
+    (partner, group, bucket) for the window.
     """
     key_cols = list(key_cols)
     group_cols = list(group_cols)
@@ -63,9 +68,11 @@ def mint_ids(
         hash_col = F.col(key_cols[0])
     staged = keys.withColumn("_b", bucket_of(hash_col))
     parts = ["partner", *group_cols, "_b"]
-    staged = staged.repartition(*parts)
     aggs = list(extra_aggs) or [F.count(F.lit(1)).alias("_n")]
-    distinct = staged.groupBy(*parts, *key_cols).agg(*aggs)
+    if pre_aggregate:
+        distinct = staged.groupBy(*parts, *key_cols).agg(*aggs).repartition(*parts)
+    else:
+        distinct = staged.repartition(*parts).groupBy(*parts, *key_cols).agg(*aggs)
     order = [F.col(c).asc_nulls_first() for c in key_cols]
     w = Window.partitionBy(*parts).orderBy(*order)
     seq = (F.row_number().over(w) - 1).cast("long") * F.lit(N_BUCKETS) + F.col("_b")
