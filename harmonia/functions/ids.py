@@ -73,8 +73,38 @@ def mint_ids(
         distinct = staged.groupBy(*parts, *key_cols).agg(*aggs).repartition(*parts)
     else:
         distinct = staged.repartition(*parts).groupBy(*parts, *key_cols).agg(*aggs)
-    order = [F.col(c).asc_nulls_first() for c in key_cols]
-    w = Window.partitionBy(*parts).orderBy(*order)
-    seq = (F.row_number().over(w) - 1).cast("long") * F.lit(N_BUCKETS) + F.col("_b")
+    seq = _seq(F.row_number(), parts, key_cols)
     out = distinct.withColumn(id_col, id_from_seq(seq, F.col("partner"), partners, offset))
     return out.drop("_b", "_n")
+
+
+def _seq(rank_fn: Column, parts: Sequence[str], key_cols: Sequence[str]) -> Column:
+    order = [F.col(c).asc_nulls_first() for c in key_cols]
+    w = Window.partitionBy(*parts).orderBy(*order)
+    return (rank_fn.over(w) - 1).cast("long") * F.lit(N_BUCKETS) + F.col("_b")
+
+
+def with_ids_in_place(
+    facts: DataFrame,
+    key_cols: Sequence[str],
+    id_col: str,
+    partners: Mapping[str, int],
+    offset: int | Column | None = None,
+    hash_col: Column | None = None,
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Every row of ``facts`` with the id :func:`mint_ids` gives its key over the same rows.
+
+    ``dense_rank`` over (partner, *group_cols, bucket) ordered by key counts distinct keys the
+    way ``row_number`` does over the collapsed keys, so the ids are equal; a fact table that is
+    its own key population thus gets its ids in one shuffle of its rows, with no crosswalk to
+    build and join back. Rows with a NULL key keep theirs (it ranks first in its bucket).
+    """
+    key_cols = list(key_cols)
+    if hash_col is None:
+        if len(key_cols) != 1:
+            raise ValueError("hash_col is required for composite keys")
+        hash_col = F.col(key_cols[0])
+    staged = facts.withColumn("_b", bucket_of(hash_col))
+    seq = _seq(F.dense_rank(), ["partner", *group_cols, "_b"], key_cols)
+    return staged.withColumn(id_col, id_from_seq(seq, F.col("partner"), partners, offset)).drop("_b")

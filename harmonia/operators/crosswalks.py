@@ -6,14 +6,14 @@ apart when they land in one table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.functions.codes import composite_key, is_informative, is_measured
 from harmonia.functions.dates import parse_date
-from harmonia.functions.ids import mint_ids
+from harmonia.functions.ids import mint_ids, with_ids_in_place
 
 # Source offsets for layout-B ids.
 OFFSETS: dict[str, int] = {
@@ -175,6 +175,39 @@ def ids_pro_cm(pro_cm: DataFrame, partners: Mapping[str, int]) -> DataFrame:
     return key_crosswalk(pro_cm, "PRO_CM_ID", "omop_id", partners, OFFSETS["pro_cm"])
 
 
+# Fact crosswalks whose source table is also the fact table: key column and source offset.
+FACT_KEYS: dict[str, tuple[str, str]] = {
+    "ids_diagnosis": ("DIAGNOSISID", "diagnosis"),
+    "ids_procedures": ("PROCEDURESID", "procedures"),
+    "ids_lab_result": ("LAB_RESULT_CM_ID", "lab_result"),
+    "ids_lab_procedure": ("LAB_RESULT_CM_ID", "lab_procedure"),
+    "ids_prescribing": ("PRESCRIBINGID", "prescribing"),
+    "ids_med_admin": ("MEDADMINID", "med_admin"),
+    "ids_dispensing": ("DISPENSINGID", "dispensing"),
+    "ids_immunization": ("IMMUNIZATIONID", "immunization"),
+}
+
+
+def ids_in_place(name: str, partners: Mapping[str, int]) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``omop_id`` to fact rows as crosswalk ``name`` would assign it.
+
+    It must be given the rows the crosswalk is minted from: the whole source table, the lab
+    rows with a LAB_PX for lab procedures, and the populated vital measures for vitals.
+    Conversion uses it when no stored crosswalk is given, sparing the crosswalk's own
+    shuffle and the join back to the facts.
+    """
+    if name == "ids_vital":
+        return lambda measures: with_ids_in_place(
+            measures, ["VITALID"], "omop_id", partners, offset=F.col("measure_offset"),
+            group_cols=["data_type", "measure_offset"])
+    if name == "ids_death_cause":
+        return lambda causes: with_ids_in_place(
+            causes, list(DEATH_CAUSE_KEY), "omop_id", partners, OFFSETS["death_cause"],
+            hash_col=composite_key(*DEATH_CAUSE_KEY))
+    key, source = FACT_KEYS[name]
+    return lambda facts: with_ids_in_place(facts, [key], "omop_id", partners, OFFSETS[source])
+
+
 def patient_location(lds_address_history: DataFrame, locations: DataFrame) -> DataFrame:
     """Each patient's location: the zip of the latest-starting address, greatest id on ties."""
     addr = (lds_address_history

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from harmonia.functions.codes import as_number, build_sig, collapse_null_flavors
 from harmonia.functions.dates import midnight_of, normalize_date, normalize_datetime
 from harmonia.functions.valuesets import recode
-from harmonia.operators.keys import resolve_optional, resolve_required
+from harmonia.operators.keys import OwnIds, resolve_optional, resolve_own, resolve_required
 from harmonia.schemas import TARGETS, conform
 
 
@@ -49,12 +49,12 @@ def _dates(start: str, end: str, start_time: str | None = None, end_time: str |
     }
 
 
-def drug_from_prescribing(prescribing: DataFrame, ids_person: DataFrame, ids_prescribing: DataFrame,
+def drug_from_prescribing(prescribing: DataFrame, ids_person: DataFrame, ids_prescribing: OwnIds,
                           ids_visit: DataFrame, ids_provider: DataFrame, drug_source: DataFrame,
                           drug_standard: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    df = resolve_required(prescribing, ids_person, "PATID", "PATID", "person_id", "person_id")
+    df = resolve_own(prescribing, ids_prescribing, ["PRESCRIBINGID"], "omop_id", "drug_exposure_id")
+    df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
     df = _drug_concepts(df, F.col("RXNORM_CUI"), F.lit("RX"), drug_source, drug_standard)
-    df = resolve_required(df, ids_prescribing, "PRESCRIBINGID", "PRESCRIBINGID", "omop_id", "drug_exposure_id")
     df = resolve_optional(df, ids_visit, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id", "visit_occurrence_id")
     df = resolve_optional(df, ids_provider, "RX_PROVIDERID", "PROVIDERID", "provider_id", "provider_id")
     values = {
@@ -72,13 +72,13 @@ def drug_from_prescribing(prescribing: DataFrame, ids_person: DataFrame, ids_pre
     return _finish(df, values, run_ts, "PRESCRIBING")
 
 
-def drug_from_med_admin(med_admin: DataFrame, ids_person: DataFrame, ids_med_admin: DataFrame,
+def drug_from_med_admin(med_admin: DataFrame, ids_person: DataFrame, ids_med_admin: OwnIds,
                         ids_visit: DataFrame, ids_provider: DataFrame, drug_source: DataFrame,
                         drug_standard: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    df = resolve_required(med_admin, ids_person, "PATID", "PATID", "person_id", "person_id")
+    df = resolve_own(med_admin, ids_med_admin, ["MEDADMINID"], "omop_id", "drug_exposure_id")
+    df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
     df = _drug_concepts(df, F.col("MEDADMIN_CODE"), collapse_null_flavors("MEDADMIN_TYPE"), drug_source,
                         drug_standard)
-    df = resolve_required(df, ids_med_admin, "MEDADMINID", "MEDADMINID", "omop_id", "drug_exposure_id")
     df = resolve_optional(df, ids_visit, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id", "visit_occurrence_id")
     df = resolve_optional(df, ids_provider, "MEDADMIN_PROVIDERID", "PROVIDERID", "provider_id", "provider_id")
     values = {
@@ -94,11 +94,11 @@ def drug_from_med_admin(med_admin: DataFrame, ids_person: DataFrame, ids_med_adm
     return _finish(df, values, run_ts, "MED_ADMIN")
 
 
-def drug_from_dispensing(dispensing: DataFrame, ids_person: DataFrame, ids_dispensing: DataFrame,
+def drug_from_dispensing(dispensing: DataFrame, ids_person: DataFrame, ids_dispensing: OwnIds,
                          drug_source: DataFrame, drug_standard: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    df = resolve_required(dispensing, ids_person, "PATID", "PATID", "person_id", "person_id")
+    df = resolve_own(dispensing, ids_dispensing, ["DISPENSINGID"], "omop_id", "drug_exposure_id")
+    df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
     df = _drug_concepts(df, F.col("NDC"), F.lit("ND"), drug_source, drug_standard)
-    df = resolve_required(df, ids_dispensing, "DISPENSINGID", "DISPENSINGID", "omop_id", "drug_exposure_id")
     values = {
         **_dates("DISPENSE_DATE", "DISPENSE_DATE"),
         "drug_type_concept_id": F.lit(32825),
@@ -112,12 +112,12 @@ def drug_from_dispensing(dispensing: DataFrame, ids_person: DataFrame, ids_dispe
     return _finish(df, values, run_ts, "DISPENSING")
 
 
-def drug_from_immunization(immunization: DataFrame, ids_person: DataFrame, ids_immunization: DataFrame,
+def drug_from_immunization(immunization: DataFrame, ids_person: DataFrame, ids_immunization: OwnIds,
                            ids_visit: DataFrame, ids_provider: DataFrame, drug_source: DataFrame,
                            drug_standard: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    df = resolve_required(immunization, ids_person, "PATID", "PATID", "person_id", "person_id")
+    df = resolve_own(immunization, ids_immunization, ["IMMUNIZATIONID"], "omop_id", "drug_exposure_id")
+    df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
     df = _drug_concepts(df, F.col("VX_CODE"), collapse_null_flavors("VX_CODE_TYPE"), drug_source, drug_standard)
-    df = resolve_required(df, ids_immunization, "IMMUNIZATIONID", "IMMUNIZATIONID", "omop_id", "drug_exposure_id")
     df = resolve_optional(df, ids_visit, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id", "visit_occurrence_id")
     df = resolve_optional(df, ids_provider, "VX_PROVIDERID", "PROVIDERID", "provider_id", "provider_id")
     values = {

@@ -16,7 +16,7 @@ from harmonia.functions.codes import as_number, collapse_null_flavors, procedure
 from harmonia.functions.dates import default_time, midnight_of, normalize_date, normalize_datetime
 from harmonia.functions.valuesets import recode
 from harmonia.operators.crosswalks import DEATH_CAUSE_KEY, vital_measures
-from harmonia.operators.keys import resolve_optional, resolve_required
+from harmonia.operators.keys import OwnIds, resolve_optional, resolve_own, resolve_required
 from harmonia.schemas import COMMON_EVENT, conform
 
 EVENT_SOURCES = ("lab_result", "lab_procedure", "procedure", "diagnosis", "vital", "death_cause")
@@ -38,19 +38,18 @@ def _finish(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     return conform(selected, COMMON_EVENT)
 
 
-def _resolve(facts: DataFrame, person: DataFrame, own: DataFrame, own_key: str, own_id: str,
+def _resolve(facts: DataFrame, person: DataFrame, own: OwnIds, own_key: str | None, own_id: str,
              visit: DataFrame | None, provider: DataFrame | None = None,
              provider_key: str = "PROVIDERID", own_on: list[str] | None = None) -> DataFrame:
-    df = resolve_required(facts, person, "PATID", "PATID", "person_id", "person_id")
+    """Own id first (a minting step must rank every fact), then patient, visit and provider.
+
+    ``own_on`` names a composite key matched NULL-safe in every part, in place of ``own_key``.
+    """
     if own_on is None:
-        df = resolve_required(df, own, own_key, own_key, own_id, "common_id")
+        df = resolve_own(facts, own, [own_key], own_id, "common_id")
     else:
-        o = own.select("partner", *own_on, F.col(own_id).alias("common_id"))
-        o = o.select(*[F.col(c).alias(f"_o_{c}") for c in ["partner", *own_on]], "common_id")
-        cond = F.col("partner") == F.col("_o_partner")
-        for c in own_on:
-            cond = cond & df[c].eqNullSafe(F.col(f"_o_{c}"))
-        df = df.join(o, cond, "inner").drop(*[f"_o_{c}" for c in ["partner", *own_on]])
+        df = resolve_own(facts, own, own_on, own_id, "common_id", null_safe=True)
+    df = resolve_required(df, person, "PATID", "PATID", "person_id", "person_id")
     if visit is not None:
         df = resolve_optional(df, visit, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id",
                               "visit_occurrence_id")
@@ -76,7 +75,7 @@ def _span(start: str, end: str, start_time: str | None = None, end_time: str | N
     return out
 
 
-def events_lab_result(lab: DataFrame, person: DataFrame, ids_lab: DataFrame, visit: DataFrame,
+def events_lab_result(lab: DataFrame, person: DataFrame, ids_lab: OwnIds, visit: DataFrame,
                       run_ts: _dt.datetime) -> DataFrame:
     df = _resolve(lab, person, ids_lab, "LAB_RESULT_CM_ID", "omop_id", visit)
     values = {
@@ -99,7 +98,7 @@ def events_lab_result(lab: DataFrame, person: DataFrame, ids_lab: DataFrame, vis
     return _finish(df, values)
 
 
-def events_lab_procedure(lab: DataFrame, person: DataFrame, ids_lab_px: DataFrame, visit: DataFrame,
+def events_lab_procedure(lab: DataFrame, person: DataFrame, ids_lab_px: OwnIds, visit: DataFrame,
                          run_ts: _dt.datetime) -> DataFrame:
     with_px = lab.where(F.col("LAB_PX").isNotNull())
     df = _resolve(with_px, person, ids_lab_px, "LAB_RESULT_CM_ID", "omop_id", visit)
@@ -117,7 +116,7 @@ def events_lab_procedure(lab: DataFrame, person: DataFrame, ids_lab_px: DataFram
     return _finish(df, values)
 
 
-def events_procedure(procedures: DataFrame, person: DataFrame, ids_px: DataFrame, visit: DataFrame,
+def events_procedure(procedures: DataFrame, person: DataFrame, ids_px: OwnIds, visit: DataFrame,
                      provider: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     df = _resolve(procedures, person, ids_px, "PROCEDURESID", "omop_id", visit, provider)
     values = {
@@ -131,7 +130,7 @@ def events_procedure(procedures: DataFrame, person: DataFrame, ids_px: DataFrame
     return _finish(df, values)
 
 
-def events_diagnosis(diagnosis: DataFrame, person: DataFrame, ids_dx: DataFrame, visit: DataFrame,
+def events_diagnosis(diagnosis: DataFrame, person: DataFrame, ids_dx: OwnIds, visit: DataFrame,
                      provider: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     df = _resolve(diagnosis, person, ids_dx, "DIAGNOSISID", "omop_id", visit, provider)
     values = {
@@ -147,7 +146,7 @@ def events_diagnosis(diagnosis: DataFrame, person: DataFrame, ids_dx: DataFrame,
     return _finish(df, values)
 
 
-def events_condition(condition: DataFrame, person: DataFrame, ids_cond: DataFrame, visit: DataFrame,
+def events_condition(condition: DataFrame, person: DataFrame, ids_cond: OwnIds, visit: DataFrame,
                      run_ts: _dt.datetime) -> DataFrame:
     df = _resolve(condition, person, ids_cond, "CONDITIONID", "omop_id", visit)
     values = {
@@ -164,7 +163,7 @@ def events_condition(condition: DataFrame, person: DataFrame, ids_cond: DataFram
 
 
 def _events_observation(obs: DataFrame, prefix: str, sets: str, key: str, person: DataFrame,
-                        ids_obs: DataFrame, visit: DataFrame, provider: DataFrame,
+                        ids_obs: OwnIds, visit: DataFrame, provider: DataFrame,
                         run_ts: _dt.datetime, mapped_from: str) -> DataFrame:
     df = _resolve(obs, person, ids_obs, key, "omop_id", visit, provider, provider_key=f"{prefix}PROVIDERID")
     values = {
@@ -186,13 +185,13 @@ def _events_observation(obs: DataFrame, prefix: str, sets: str, key: str, person
     return _finish(df, values)
 
 
-def events_obs_clin(obs_clin: DataFrame, person: DataFrame, ids_obs: DataFrame, visit: DataFrame,
+def events_obs_clin(obs_clin: DataFrame, person: DataFrame, ids_obs: OwnIds, visit: DataFrame,
                     provider: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     return _events_observation(obs_clin, "OBSCLIN_", "obs_clin", "OBSCLINID", person, ids_obs, visit,
                                provider, run_ts, "OBS_CLIN")
 
 
-def events_obs_gen(obs_gen: DataFrame, person: DataFrame, ids_obs: DataFrame, visit: DataFrame,
+def events_obs_gen(obs_gen: DataFrame, person: DataFrame, ids_obs: OwnIds, visit: DataFrame,
                    provider: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     return _events_observation(obs_gen, "OBSGEN_", "obs_gen", "OBSGENID", person, ids_obs, visit,
                                provider, run_ts, "OBS_GEN")
@@ -232,7 +231,7 @@ def _by_measure(table: dict[str, Column], default: Column | None = None) -> Colu
     return expr
 
 
-def events_vital(vital: DataFrame, person: DataFrame, ids_vital: DataFrame, visit: DataFrame,
+def events_vital(vital: DataFrame, person: DataFrame, ids_vital: OwnIds, visit: DataFrame,
                  run_ts: _dt.datetime) -> DataFrame:
     """Unpivot each reading into one event per populated measure (one scan of VITAL)."""
     keep = ("partner", "SOURCE", "PATID", "VITALID", "ENCOUNTERID", "MEASURE_DATE", "MEASURE_TIME",
@@ -270,7 +269,7 @@ def events_vital(vital: DataFrame, person: DataFrame, ids_vital: DataFrame, visi
     return _finish(df, values)
 
 
-def events_death_cause(death_cause: DataFrame, person: DataFrame, ids_death_cause: DataFrame,
+def events_death_cause(death_cause: DataFrame, person: DataFrame, ids_death_cause: OwnIds,
                        run_ts: _dt.datetime, death: DataFrame | None = None) -> DataFrame:
     """Causes of death, dated by the patient's death date when DEATH rows are given."""
     df = _resolve(death_cause, person, ids_death_cause, None, "omop_id", None,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,33 @@ def resolve_required(facts: DataFrame, xwalk: DataFrame, fact_key: str, xwalk_ke
     return facts.join(x, ["partner", fact_key], "inner")
 
 
+# A fact's own ids: a stored crosswalk, or a step that mints them on the fact rows in place.
+OwnIds = DataFrame | Callable[[DataFrame], DataFrame]
+
+
+def resolve_own(facts: DataFrame, own: OwnIds, key_cols: Sequence[str], id_col: str, alias: str,
+                null_safe: bool = False) -> DataFrame:
+    """The fact's own id as ``alias``; facts whose key has none are dropped.
+
+    A crosswalk is joined on (partner, *key_cols), NULL-safe in every key part when
+    ``null_safe``. A minting step must see the rows the crosswalk would be minted from, so it
+    is applied before any other filter or join, and gives the same ids.
+    """
+    key_cols = list(key_cols)
+    if not isinstance(own, DataFrame):
+        df = own(facts).withColumnRenamed(id_col, alias)
+        if not null_safe:
+            for c in key_cols:
+                df = df.where(F.col(c).isNotNull())
+        return df
+    o = own.select(F.col("partner").alias("_o_partner"), *[F.col(c).alias(f"_o_{c}") for c in key_cols],
+                   F.col(id_col).alias(alias))
+    cond = facts["partner"] == o["_o_partner"]
+    for c in key_cols:
+        cond = cond & (facts[c].eqNullSafe(o[f"_o_{c}"]) if null_safe else facts[c] == o[f"_o_{c}"])
+    return facts.join(o, cond, "inner").drop("_o_partner", *[f"_o_{c}" for c in key_cols])
+
+
 # Columns preferred for spreading NULL-key rows: a fact's own id when it already has one.
 SPREAD_PREFERENCE = ("common_id", "drug_exposure_id", "visit_occurrence_id", "address_id", "care_site_id",
                      "person_id")

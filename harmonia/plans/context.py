@@ -148,6 +148,10 @@ class Conversion:
     def crosswalk(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def own_ids(self, name: str):
+        """Ids for a fact stager: the stored crosswalk ``name``, else minted on the facts in place."""
+        return self.stored[name] if name in self.stored else K.ids_in_place(name, self.partners)
+
     # Concept maps ----------------------------------------------------------------------
     @cached_property
     def source_concept_map(self):
@@ -194,7 +198,7 @@ class Conversion:
     # Staged events ---------------------------------------------------------------------
     @cached_property
     def events_lab_result(self):
-        events = C.events_lab_result(self.src("lab_result_cm"), self.ids_person, self.ids_lab_result,
+        events = C.events_lab_result(self.src("lab_result_cm"), self.ids_person, self.own_ids("ids_lab_result"),
                                      self.ids_visit, self.run_ts)
         if self.vocabulary_units:
             events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
@@ -202,27 +206,27 @@ class Conversion:
 
     @cached_property
     def events_lab_procedure(self):
-        return C.events_lab_procedure(self.src("lab_result_cm"), self.ids_person, self.ids_lab_procedure,
+        return C.events_lab_procedure(self.src("lab_result_cm"), self.ids_person, self.own_ids("ids_lab_procedure"),
                                       self.ids_visit, self.run_ts)
 
     @cached_property
     def events_procedure(self):
-        return C.events_procedure(self.src("procedure_records"), self.ids_person, self.ids_procedures,
+        return C.events_procedure(self.src("procedure_records"), self.ids_person, self.own_ids("ids_procedures"),
                                   self.ids_visit, self.ids_provider, self.run_ts)
 
     @cached_property
     def events_diagnosis(self):
-        return C.events_diagnosis(self.src("diagnosis"), self.ids_person, self.ids_diagnosis, self.ids_visit,
+        return C.events_diagnosis(self.src("diagnosis"), self.ids_person, self.own_ids("ids_diagnosis"), self.ids_visit,
                                   self.ids_provider, self.run_ts)
 
     @cached_property
     def events_vital(self):
-        return C.events_vital(self.src("vital"), self.ids_person, self.ids_vital, self.ids_visit, self.run_ts)
+        return C.events_vital(self.src("vital"), self.ids_person, self.own_ids("ids_vital"), self.ids_visit, self.run_ts)
 
     @cached_property
     def events_death_cause(self):
         death = self.src("death") if self.has("death") else None
-        return C.events_death_cause(self.src("death_cause"), self.ids_person, self.ids_death_cause,
+        return C.events_death_cause(self.src("death_cause"), self.ids_person, self.own_ids("ids_death_cause"),
                                     self.run_ts, death)
 
     @cached_property
@@ -275,7 +279,7 @@ class Conversion:
 
     @cached_property
     def drug_exposure_from_prescribing(self):
-        return D.drug_from_prescribing(self.src("prescribing"), self.ids_person, self.ids_prescribing,
+        return D.drug_from_prescribing(self.src("prescribing"), self.ids_person, self.own_ids("ids_prescribing"),
                                        self.ids_visit, self.ids_provider, self._drug_source,
                                        self.standard_map("Drug"), self.run_ts)
 
@@ -290,15 +294,15 @@ class Conversion:
         parts = [self.drug_exposure_from_prescribing]
         std = self.standard_map("Drug")
         if self.has("med_admin"):
-            ids = K.ids_med_admin(self.src("med_admin"), self.partners)
+            ids = self.own_ids("ids_med_admin")
             parts.append(D.drug_from_med_admin(self.src("med_admin"), self.ids_person, ids, self.ids_visit,
                                                self.ids_provider, self._drug_source, std, self.run_ts))
         if self.has("dispensing"):
-            ids = K.ids_dispensing(self.src("dispensing"), self.partners)
+            ids = self.own_ids("ids_dispensing")
             parts.append(D.drug_from_dispensing(self.src("dispensing"), self.ids_person, ids,
                                                 self._drug_source, std, self.run_ts))
         if self.has("immunization"):
-            ids = K.ids_immunization(self.src("immunization"), self.partners)
+            ids = self.own_ids("ids_immunization")
             parts.append(D.drug_from_immunization(self.src("immunization"), self.ids_person, ids, self.ids_visit,
                                                   self.ids_provider, self._drug_source, std, self.run_ts))
         return T.union_events(parts)
