@@ -185,6 +185,9 @@ FACT_KEYS: dict[str, tuple[str, str]] = {
     "ids_med_admin": ("MEDADMINID", "med_admin"),
     "ids_dispensing": ("DISPENSINGID", "dispensing"),
     "ids_immunization": ("IMMUNIZATIONID", "immunization"),
+    "ids_condition": ("CONDITIONID", "condition"),
+    "ids_obs_clin": ("OBSCLINID", "obs_clin"),
+    "ids_obs_gen": ("OBSGENID", "obs_gen"),
 }
 
 

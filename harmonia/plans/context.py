@@ -45,6 +45,28 @@ TARGET_TABLES = (
     "condition_occurrence", "procedure_occurrence", "measurement", "observation",
 )
 
+# Sources not every partner delivers, and what each adds when it is present.
+OPTIONAL_CROSSWALKS = {  # crosswalk: the source table it is minted from
+    "ids_med_admin": "med_admin", "ids_dispensing": "dispensing", "ids_immunization": "immunization",
+    "ids_condition": "condition", "ids_obs_clin": "obs_clin", "ids_obs_gen": "obs_gen",
+    "ids_enrollment": "enrollment", "ids_pro_cm": "pro_cm",
+}
+OPTIONAL_EVENT_SOURCES = ("condition", "obs_clin", "obs_gen")
+OPTIONAL_TARGETS = {  # target table: the source tables it needs
+    "observation_period": ("enrollment",),
+    "death": ("death", "death_cause"),
+    "cdm_source": ("harvest", "vocabulary"),
+}
+OPTIONAL_SUPPLEMENTARY = {  # supplementary table: (source table, its own crosswalk or None)
+    "condition_supplementary": ("condition", "ids_condition"),
+    "obs_clin_supplementary": ("obs_clin", "ids_obs_clin"),
+    "obs_gen_supplementary": ("obs_gen", "ids_obs_gen"),
+    "dispensing_supplementary": ("dispensing", "ids_dispensing"),
+    "med_admin_supplementary": ("med_admin", "ids_med_admin"),
+    "immunization_supplementary": ("immunization", "ids_immunization"),
+    "death_supplementary": ("death", None),
+}
+
 
 def default_run_timestamp() -> _dt.datetime:
     return _dt.datetime.now().replace(microsecond=0)
@@ -146,8 +168,15 @@ class Conversion:
             self.src("lds_address_history"), self.ids_location))
 
     def crosswalk(self, name: str) -> DataFrame:
+        if name in OPTIONAL_CROSSWALKS:
+            return self._stored_or(name, lambda: getattr(K, name)(self.src(OPTIONAL_CROSSWALKS[name]),
+                                                                   self.partners))
         return getattr(self, name)
 
+    def delivered_crosswalks(self) -> tuple[str, ...]:
+        """Every crosswalk this delivery's sources give: the common ones and the optional ones present."""
+        return CROSSWALKS + tuple(n for n, table in OPTIONAL_CROSSWALKS.items() if self.has(table))
+
     def own_ids(self, name: str):
         """Ids for a fact stager: the stored crosswalk ``name``, else minted on the facts in place."""
         return self.stored[name] if name in self.stored else K.ids_in_place(name, self.partners)
@@ -229,12 +258,30 @@ class Conversion:
         return C.events_death_cause(self.src("death_cause"), self.ids_person, self.own_ids("ids_death_cause"),
                                     self.run_ts, death)
 
+    @cached_property
+    def events_condition(self):
+        return C.events_condition(self.src("condition"), self.ids_person, self.own_ids("ids_condition"),
+                                  self.ids_visit, self.run_ts)
+
+    @cached_property
+    def events_obs_clin(self):
+        return C.events_obs_clin(self.src("obs_clin"), self.ids_person, self.own_ids("ids_obs_clin"),
+                                 self.ids_visit, self.ids_provider, self.run_ts)
+
+    @cached_property
+    def events_obs_gen(self):
+        return C.events_obs_gen(self.src("obs_gen"), self.ids_person, self.own_ids("ids_obs_gen"),
+                                self.ids_visit, self.ids_provider, self.run_ts)
+
+    def event_sources(self) -> tuple[str, ...]:
+        return C.EVENT_SOURCES + tuple(s for s in OPTIONAL_EVENT_SOURCES if self.has(s))
+
     @cached_property
     def all_events(self) -> DataFrame:
         """Every staged common event, from all sources present in this delivery."""
         if "common_events" in self.stored:
             return self.stored["common_events"]
-        return T.union_events([getattr(self, f"events_{s}") for s in C.EVENT_SOURCES])
+        return T.union_events([getattr(self, f"events_{s}") for s in self.event_sources()])
 
     @cached_property
     def routed_events(self) -> DataFrame:
@@ -307,6 +354,32 @@ class Conversion:
                                                   self.ids_provider, self._drug_source, std, self.run_ts))
         return T.union_events(parts)
 
+    @cached_property
+    def observation_period(self):
+        return E.observation_period(self.src("enrollment"), self.ids_person, self.crosswalk("ids_enrollment"),
+                                    self.run_ts)
+
+    @cached_property
+    def death(self):
+        return E.death(self.src("death"), self.src("death_cause"), self.ids_person,
+                       self.standard_source("Condition"), self.condition_standard_map, self.run_ts)
+
+    @cached_property
+    def cdm_source(self):
+        return E.cdm_source(self.src("harvest"), self.src("vocabulary"), self.run_ts)
+
+    def standard_source(self, domain: str) -> DataFrame:
+        from pyspark.sql import functions as F
+        return self.source_concept_map.where(F.col("domain_id") == domain)
+
+    def delivered_targets(self) -> tuple[str, ...]:
+        """Target tables this delivery fills: the common ones and the optional ones whose sources are present."""
+        return TARGET_TABLES + tuple(n for n, tables in OPTIONAL_TARGETS.items()
+                                     if all(self.has(t) for t in tables))
+
+    def delivered_supplementary(self) -> tuple[str, ...]:
+        return SUPPLEMENTARY + tuple(n for n, (table, _) in OPTIONAL_SUPPLEMENTARY.items() if self.has(table))
+
     # Supplementary tables --------------------------------------------------------------
     def supplementary(self, name: str) -> DataFrame:
         ts = self.run_ts
@@ -331,13 +404,19 @@ class Conversion:
             "lds_address_history_supplementary": lambda: X.lds_address_history_supplementary(
                 self.src("lds_address_history"), self.ids_person, self.ids_address, self.address_locations, ts),
         }
+        if name in OPTIONAL_SUPPLEMENTARY:
+            table, own = OPTIONAL_SUPPLEMENTARY[name]
+            build = getattr(X, name)
+            if own is None:
+                return build(self.src(table), self.ids_person, ts)
+            return build(self.src(table), self.ids_person, self.crosswalk(own), ts)
         return builders[name]()
 
     def target(self, name: str) -> DataFrame:
         """Any published table by name: target, supplementary or always-empty."""
         if name in T.ROUTERS:
             return self.routed_table(name)
-        if name in SUPPLEMENTARY:
+        if name in SUPPLEMENTARY or name in OPTIONAL_SUPPLEMENTARY:
             return self.supplementary(name)
         if name in EMPTY_TABLES:
             return empty_table(self.spark, name)

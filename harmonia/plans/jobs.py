@@ -11,8 +11,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.plans.context import CONCEPT_MAPS, CROSSWALKS, SUPPLEMENTARY, TARGET_TABLES, Conversion
-from harmonia.plans.storage import write_table
+from harmonia.plans.context import CONCEPT_MAPS, CROSSWALKS, OPTIONAL_CROSSWALKS, Conversion
+from harmonia.plans.storage import exists, write_table
 from harmonia.schemas import EMPTY_TABLES, SOURCE_COLUMNS, TARGETS, VOCABULARY_SCHEMAS
 from harmonia.sources.delimited import read_delimited, read_typed
 from harmonia.sources.jdbc import jdbc_publish
@@ -20,7 +20,9 @@ from harmonia.sources.tables import read_table
 
 # Crosswalks whose ids carry a source offset and so must not collide with one another.
 OFFSET_CROSSWALKS = ("ids_location", "ids_address", "ids_diagnosis", "ids_procedures", "ids_lab_result",
-                     "ids_lab_procedure", "ids_specimen", "ids_vital", "ids_prescribing", "ids_death_cause")
+                     "ids_lab_procedure", "ids_specimen", "ids_vital", "ids_prescribing", "ids_death_cause",
+                     "ids_med_admin", "ids_dispensing", "ids_immunization", "ids_condition", "ids_obs_clin",
+                     "ids_obs_gen", "ids_enrollment", "ids_pro_cm")
 ID_COLUMN = {"ids_person": "person_id", "ids_provider": "provider_id", "ids_care_site": "care_site_id",
              "ids_visit": "visit_occurrence_id", "ids_location": "location_id", "ids_address": "address_id",
              "ids_specimen": "specimen_id"}
@@ -100,22 +102,27 @@ def build_crosswalks(conv: Conversion, out_root: str) -> DataFrame:
 
     Returns (crosswalk, partner, n_ids) read back from the stored crosswalks."""
     spark = conv.spark
-    for name in CROSSWALKS + ("patient_location",):
+    crosswalks = conv.delivered_crosswalks()
+    for name in crosswalks + ("patient_location",):
         write_table(conv.crosswalk(name), f"{out_root}/{name}", ("partner",))
     write_table(conv.address_locations, f"{out_root}/address_locations", ("partner",))
     for name in CONCEPT_MAPS:
         write_table(conv.concept_map(name), f"{out_root}/{name}")
     write_table(conv.routing_map, f"{out_root}/routing_map")
-    stored = {name: spark.read.parquet(f"{out_root}/{name}") for name in CROSSWALKS}
+    stored = {name: spark.read.parquet(f"{out_root}/{name}") for name in crosswalks}
     check_unique_ids(stored)
     return _union([df.groupBy("partner").agg(F.count(F.lit(1)).alias("n_ids"))
                    .select(F.lit(name).alias("crosswalk"), "partner", "n_ids") for name, df in stored.items()])
 
 
 def stored_mappings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Crosswalks and maps written by :func:`build_crosswalks`."""
+    """Crosswalks and maps written by :func:`build_crosswalks`, optional crosswalks when they were built."""
     names = CROSSWALKS + ("patient_location", "address_locations", "routing_map") + CONCEPT_MAPS
-    return {name: spark.read.parquet(f"{root}/{name}") for name in names}
+    out = {name: spark.read.parquet(f"{root}/{name}") for name in names}
+    for name in OPTIONAL_CROSSWALKS:
+        if exists(spark, f"{root}/{name}"):
+            out[name] = spark.read.parquet(f"{root}/{name}")
+    return out
 
 
 def convert_all(conv: Conversion, out_root: str) -> DataFrame:
@@ -131,7 +138,7 @@ def convert_all(conv: Conversion, out_root: str) -> DataFrame:
     stored_conv = Conversion(spark, conv.sources, conv.run_ts, conv.partners,
                              {**conv.stored, "routed_events": routed})
     counts = []
-    for name in TARGET_TABLES + SUPPLEMENTARY:
+    for name in stored_conv.delivered_targets() + stored_conv.delivered_supplementary():
         write_table(stored_conv.target(name), f"{out_root}/{name}", ("partner",))
         stored = spark.read.parquet(f"{out_root}/{name}")
         counts.append(stored.groupBy("partner").agg(F.count(F.lit(1)).alias("rows"))

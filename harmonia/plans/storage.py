@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,17 +32,28 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite a columnar table. Spark's commit protocol leaves either the whole table or none."""
+    """Overwrite a columnar table. Spark's commit protocol leaves either the whole table or none.
+
+    A partitioned write of no rows leaves no files to read a schema from, so an empty table is
+    rewritten as one schema-only file: readers then see an empty table with all its columns.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by and not _has_partitions(df.sparkSession, path, partition_by[0]):
+        df.limit(0).write.mode("overwrite").parquet(path)
 
 
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI; other URIs are returned as they are."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(p))
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harmonia.plans.storage import exists
 from harmonia.schemas import SOURCE_COLUMNS, VOCABULARY_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """``root/name.parquet`` when that exists, else the folder ``root/name``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    single = f"{root.rstrip('/')}/{name}.parquet"
+    return single if exists(spark, single) else f"{root.rstrip('/')}/{name}"
 
 
-def table_exists(root: str, name: str) -> bool:
-    if "://" in root:
-        return True
-    return os.path.exists(os.path.join(root, f"{name}.parquet")) or os.path.exists(os.path.join(root, name))
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    base = root.rstrip("/")
+    return exists(spark, f"{base}/{name}.parquet") or exists(spark, f"{base}/{name}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table. Source tables keep text columns; a missing column is an error."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name))
     if name in SOURCE_COLUMNS:
         missing = [c for c in ("partner",) if c not in df.columns]
         if missing:
@@ -49,13 +46,13 @@ class TableSet(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            if not table_exists(self.root, name):
+            if not table_exists(self.spark, self.root, name):
                 raise KeyError(name)
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def __contains__(self, name: object) -> bool:
-        return isinstance(name, str) and (name in self._cache or table_exists(self.root, name))
+        return isinstance(name, str) and (name in self._cache or table_exists(self.spark, self.root, name))
 
     def __iter__(self):
         names = self._names if self._names is not None else [*SOURCE_COLUMNS, *VOCABULARY_SCHEMAS]

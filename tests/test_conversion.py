@@ -168,3 +168,62 @@ def test_merge_keeps_issued_ids(spark, delivery):
 def test_routing_map_has_no_invalid_source_concepts(delivery):
     codes = {r.concept_code for r in delivery.routing_map.collect()}
     assert "OLD" not in codes and V.ROUTED_DOMAINS
+
+
+@pytest.fixture(scope="module")
+def full_delivery(spark, delivery):
+    """The tiny delivery plus every source a partner may add (made-up rows)."""
+    extra = {
+        "condition": table(spark, "condition", [
+            {"CONDITIONID": "C1", "partner": "ARB", "SOURCE": "ARB", "PATID": "007", "ENCOUNTERID": "E1",
+             "CONDITION": "A00", "CONDITION_TYPE": "10", "REPORT_DATE": "2020-02-01"},
+            {"CONDITIONID": "C2", "partner": "ARB", "SOURCE": "ARB", "PATID": "GHOST", "CONDITION": "A00",
+             "CONDITION_TYPE": "10"}]),
+        "obs_clin": table(spark, "obs_clin", [
+            {"OBSCLINID": "O1", "partner": "ARB", "SOURCE": "ARB", "PATID": "007", "OBSCLIN_CODE": "B00",
+             "OBSCLIN_TYPE": "UN", "OBSCLIN_RESULT_NUM": "5", "OBSCLIN_START_DATE": "2020-03-01"}]),
+        "obs_gen": table(spark, "obs_gen", []),
+        "enrollment": table(spark, "enrollment", [
+            {"PATID": "007", "partner": "ARB", "SOURCE": "ARB", "ENR_START_DATE": "2020-01-01",
+             "ENR_END_DATE": "2020-12-31", "ENR_BASIS": "I"}]),
+        "death": table(spark, "death", [{"PATID": "7", "partner": "ARB", "SOURCE": "ARB",
+                                         "DEATH_DATE": "2021-05-06"}]),
+        "harvest": table(spark, "harvest", [{"partner": "ARB", "DATAMART_NAME": "Site A", "DATAMARTID": "A1"}]),
+        "vocabulary": spark.createDataFrame([("None", "v5 test")], "vocabulary_id string, vocabulary_version string"),
+        "med_admin": table(spark, "med_admin", [
+            {"MEDADMINID": "M1", "partner": "ARB", "SOURCE": "ARB", "PATID": "007", "MEDADMIN_CODE": "111",
+             "MEDADMIN_TYPE": "RX"}]),
+    }
+    return Conversion(spark, {**delivery.sources, **extra}, RUN_TS)
+
+
+def test_optional_sources_join_the_routed_events(full_delivery):
+    cond = full_delivery.routed_table("condition_occurrence").collect()
+    assert sorted((r.mapped_from, r.condition_concept_id) for r in cond) == [("CONDITION", 9), ("DIAGNOSIS", 9)]
+    obs = full_delivery.routed_table("observation").collect()
+    assert sorted((r.mapped_from, r.value_as_number) for r in obs) == [("DIAGNOSIS", None), ("OBS_CLIN", 5.0)]
+
+
+def test_convert_all_writes_optional_tables(spark, full_delivery):
+    import tempfile
+
+    from harmonia.plans import jobs
+
+    root = tempfile.mkdtemp(prefix="harmonia-test-")
+    built = {r.crosswalk for r in jobs.build_crosswalks(full_delivery, f"{root}/mappings").collect()}
+    assert {"ids_condition", "ids_obs_clin", "ids_enrollment", "ids_med_admin"} <= built
+    stored = jobs.stored_mappings(spark, f"{root}/mappings")
+    assert "ids_condition" in stored and "ids_dispensing" not in stored
+    conv = Conversion(spark, full_delivery.sources, RUN_TS, stored=stored)
+    counts = {(r.target_table, r.partner): r.rows for r in jobs.convert_all(conv, f"{root}/omop").collect()}
+    assert counts[("observation_period", "ARB")] == 1
+    assert counts[("death", "ARB")] == 1
+    assert counts[("cdm_source", "ARB")] == 1
+    # C2's patient is unknown, so it has neither a supplementary row nor an occurrence.
+    assert counts[("condition_supplementary", "ARB")] == 1
+    assert counts[("condition_occurrence", "ARB")] == 2
+    # RX1 and M1 share code 111, which maps to two standard drugs; RX2's code is unknown.
+    assert counts[("drug_exposure", "ARB")] == 4
+    written = spark.read.parquet(f"{root}/omop/condition_occurrence").where(F.col("mapped_from") == "CONDITION")
+    cid = written.collect()[0].condition_occurrence_id
+    assert cid == stored["ids_condition"].where(F.col("CONDITIONID") == "C1").collect()[0].omop_id
