@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.operators.crosswalks import DEATH_CAUSE_KEY
-from harmonia.operators.keys import resolve_optional, resolve_required
+from harmonia.operators.keys import OwnIds, resolve_optional, resolve_own, resolve_required
 
 # Pass-through columns of each supplementary table, in order.
 PASS_THROUGH: dict[str, list[str]] = {
@@ -45,14 +45,17 @@ def _out(df: DataFrame, ids: list[str], table: str, run_ts: _dt.datetime, mapped
     )
 
 
-def keyed_supplementary(source: DataFrame, table: str, ids_person: DataFrame | None, own: DataFrame | None,
+def keyed_supplementary(source: DataFrame, table: str, ids_person: DataFrame | None, own: OwnIds | None,
                         own_key: str, own_id: str, id_name: str, run_ts: _dt.datetime,
                         mapped_from: str) -> DataFrame:
-    """Supplementary rows of a source keyed by one natural key column."""
+    """Supplementary rows of a source keyed by one natural key column.
+
+    ``own`` is the source's crosswalk, or a step minting its ids in place over the whole source.
+    """
     df = source
     ids = []
     if own is not None:
-        df = resolve_required(df, own, own_key, own_key, own_id, id_name)
+        df = resolve_own(df, own, [own_key], own_id, id_name)
         ids.append(id_name)
     if ids_person is not None:
         df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
@@ -132,13 +135,9 @@ def provider_supplementary(provider, ids_provider, run_ts):
 
 def death_cause_supplementary(death_cause, ids_person, ids_death_cause, run_ts):
     """Keyed by the five raw identifying columns, NULL-safe."""
-    df = resolve_required(death_cause, ids_person, "PATID", "PATID", "person_id", "person_id")
-    o = ids_death_cause.select(*[F.col(c).alias(f"_o_{c}") for c in ["partner", *DEATH_CAUSE_KEY]],
-                               F.col("omop_id").alias("death_cause_supplementary_id"))
-    cond = F.col("partner") == F.col("_o_partner")
-    for c in DEATH_CAUSE_KEY:
-        cond = cond & df[c].eqNullSafe(F.col(f"_o_{c}"))
-    df = df.join(o, cond, "inner")
+    df = resolve_own(death_cause, ids_death_cause, DEATH_CAUSE_KEY, "omop_id", "death_cause_supplementary_id",
+                     null_safe=True)
+    df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
     return _out(df, ["death_cause_supplementary_id", "person_id"], "death_cause", run_ts, "DEATH_CAUSE")
 
 

@@ -389,15 +389,15 @@ class Conversion:
             "encounter_supplementary": lambda: X.encounter_supplementary(self.src("encounter"), self.ids_person,
                                                                          self.ids_visit, ts),
             "diagnosis_supplementary": lambda: X.diagnosis_supplementary(self.src("diagnosis"), self.ids_person,
-                                                                         self.ids_diagnosis, ts),
+                                                                         self.own_ids("ids_diagnosis"), ts),
             "procedures_supplementary": lambda: X.procedures_supplementary(self.src("procedure_records"),
-                                                                           self.ids_person, self.ids_procedures, ts),
+                                                                           self.ids_person, self.own_ids("ids_procedures"), ts),
             "lab_result_cm_supplementary": lambda: X.lab_result_cm_supplementary(
-                self.src("lab_result_cm"), self.ids_person, self.ids_lab_result, ts),
+                self.src("lab_result_cm"), self.ids_person, self.own_ids("ids_lab_result"), ts),
             "prescribing_supplementary": lambda: X.prescribing_supplementary(
-                self.src("prescribing"), self.ids_person, self.ids_prescribing, ts),
+                self.src("prescribing"), self.ids_person, self.own_ids("ids_prescribing"), ts),
             "death_cause_supplementary": lambda: X.death_cause_supplementary(
-                self.src("death_cause"), self.ids_person, self.ids_death_cause, ts),
+                self.src("death_cause"), self.ids_person, self.own_ids("ids_death_cause"), ts),
             "provider_supplementary": lambda: X.provider_supplementary(self.src("provider"), self.ids_provider, ts),
             "vital_supplementary": lambda: X.vital_supplementary(self.src("vital"), self.ids_person,
                                                                  self.ids_vital, ts),
@@ -409,7 +409,7 @@ class Conversion:
             build = getattr(X, name)
             if own is None:
                 return build(self.src(table), self.ids_person, ts)
-            return build(self.src(table), self.ids_person, self.crosswalk(own), ts)
+            return build(self.src(table), self.ids_person, self.own_ids(own), ts)
         return builders[name]()
 
     def target(self, name: str) -> DataFrame:
