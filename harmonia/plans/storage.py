@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local session), a fresh folder is made and set, so that
-    checkpoints and written tables work the same way.
+    A local-mode session without one gets a fresh folder, so that checkpoints and written
+    tables work the same way; on a cluster the setting is required, since a folder on the
+    driver's disk is not visible to the executors.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -20,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="harmonia-checkpoint-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
