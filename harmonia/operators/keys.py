@@ -60,10 +60,13 @@ def resolve_optional(facts: DataFrame, xwalk: DataFrame, fact_key: str, xwalk_ke
     """
     if spread_by is None:
         spread_by = [next((c for c in SPREAD_PREFERENCE if c in facts.columns), facts.columns[0])]
+    # The crosswalk's spread is always 0, but computed from the row rather than a literal:
+    # the optimizer folds a literal into a filter, which would drop it from the join keys and
+    # send every NULL-key row of a partner to one task again.
     x = xwalk.select(
         F.col("partner").alias("_x_partner"),
         F.col(xwalk_key).alias("_x_key"),
-        F.lit(0).cast("int").alias("_x_spread"),
+        F.pmod(F.xxhash64(F.col(xwalk_key)), F.lit(1)).cast("int").alias("_x_spread"),
         F.col(id_col).alias(alias),
     )
     spread = F.when(F.col(fact_key).isNull(),

@@ -146,3 +146,26 @@ def test_vocabulary_units_fill_unlisted_units(spark):
     got = sorted(tuple(r) for r in V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(concept))
                  .collect() if r[0] is not None)
     assert got == [("U/L", 8645), ("mg/dL", 8840)]
+
+
+def test_null_optional_keys_are_spread_over_join_tasks(spark):
+    from harmonia.operators.keys import resolve_optional
+
+    # Ten facts name visit E1; the other 3,990 have no visit.
+    facts = spark.range(4000).select(F.lit("ARB").alias("partner"),
+                                     F.when(F.col("id") < 10, F.lit("E1")).alias("ENCOUNTERID"),
+                                     F.col("id").alias("common_id"))
+    xwalk = spark.createDataFrame([("ARB", "E1", 1)], "partner string, ENCOUNTERID string, visit_occurrence_id bigint")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = resolve_optional(facts, xwalk, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id",
+                               "visit_occurrence_id")
+        per_task = out.groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count("visit_occurrence_id").alias("ids")).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(r.rows for r in per_task) == 4000 and sum(r.ids for r in per_task) == 10
+    assert len(per_task) > 1 and max(r.rows for r in per_task) < 3990
