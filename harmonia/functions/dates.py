@@ -27,8 +27,9 @@ def _c(column: Column | str) -> Column:
 def parse_date(column: Column | str) -> Column:
     """The date the text names, or NULL when it is not a strict year-month-day date."""
     c = _c(column)
-    # The length check rejects a trailing line break, which '$' would let through.
-    well_formed = c.rlike(DATE_PATTERN) & (F.length(c) <= 10)
+    # The length check rejects a trailing line break, which '$' would let through; year 0000
+    # does not exist in the calendar the source dates are written in.
+    well_formed = c.rlike(DATE_PATTERN) & (F.length(c) <= 10) & ~c.startswith("0000")
     return F.when(well_formed, F.try_to_date(c, "yyyy-M-d"))
 
 

@@ -45,7 +45,6 @@ def mint_ids(
     hash_col: Column | None = None,
     group_cols: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
-    pre_aggregate: bool = False,
 ) -> DataFrame:
     """One row per distinct (partner, *group_cols, *key_cols) of ``keys`` with a repeatable id.
 
@@ -54,11 +53,9 @@ def mint_ids(
     measure, each with its own offset); ``extra_aggs`` are aggregates computed per key, such
     as a least SOURCE.
 
-    Mostly-unique keys (fact ids) are collapsed by an aggregation that already shares the
-    window's (partner, group, bucket) partitioning, so minting costs one shuffle of the key
-    columns. Keys repeated on many rows (zips, facilities) set ``pre_aggregate``: they are
-    first combined map-side, so only distinct keys cross the network, then redistributed by
-    (partner, group, bucket) for the window.
+    Keys are first combined map-side (a partial aggregate), so copies of a key cross the
+    network once per task however many rows repeat it, then the distinct keys are
+    redistributed by (partner, group, bucket) for the numbering window.
     """
     key_cols = list(key_cols)
     group_cols = list(group_cols)
@@ -69,10 +66,7 @@ def mint_ids(
     staged = keys.withColumn("_b", bucket_of(hash_col))
     parts = ["partner", *group_cols, "_b"]
     aggs = list(extra_aggs) or [F.count(F.lit(1)).alias("_n")]
-    if pre_aggregate:
-        distinct = staged.groupBy(*parts, *key_cols).agg(*aggs).repartition(*parts)
-    else:
-        distinct = staged.repartition(*parts).groupBy(*parts, *key_cols).agg(*aggs)
+    distinct = staged.groupBy(*parts, *key_cols).agg(*aggs).repartition(*parts)
     seq = _seq(F.row_number(), parts, key_cols)
     out = distinct.withColumn(id_col, id_from_seq(seq, F.col("partner"), partners, offset))
     return out.drop("_b", "_n")
@@ -97,8 +91,11 @@ def with_ids_in_place(
 
     ``dense_rank`` over (partner, *group_cols, bucket) ordered by key counts distinct keys the
     way ``row_number`` does over the collapsed keys, so the ids are equal; a fact table that is
-    its own key population thus gets its ids in one shuffle of its rows, with no crosswalk to
-    build and join back. Rows with a NULL key keep theirs (it ranks first in its bucket).
+    its own key population thus gets its ids with no crosswalk to build and join back. Rows
+    with a NULL key keep theirs (it ranks first in its bucket).
+
+    Every copy of a key meets in one window task, so use this only for keys known to be
+    unique or nearly so; :func:`mint_ids` combines copies before shuffling instead.
     """
     key_cols = list(key_cols)
     if hash_col is None:

@@ -25,7 +25,8 @@ def recode_sql(col: str, name: str) -> str:
 
 
 def parse_date_sql(col: str) -> str:
-    return f"(CASE WHEN regexp_full_match({col}, '{DATE_RE}') THEN try_strptime({col}, '%Y-%m-%d')::DATE END)"
+    return (f"(CASE WHEN regexp_full_match({col}, '{DATE_RE}') AND NOT starts_with({col}, '0000') "
+            f"THEN try_strptime({col}, '%Y-%m-%d')::DATE END)")
 
 
 def date_sql(col: str, sentinel: str = "1900-01-01") -> str:

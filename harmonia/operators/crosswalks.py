@@ -40,12 +40,10 @@ ENROLLMENT_KEY = ("PATID", "ENR_START_DATE", "ENR_BASIS")
 
 
 def key_crosswalk(source: DataFrame, key: str, id_col: str, partners: Mapping[str, int],
-                  offset: int | None = None, repeated: bool = False) -> DataFrame:
-    """One id per distinct (partner, key) of ``source``; layout A without offset, else B.
-
-    ``repeated`` marks keys that recur on many rows, which are combined before shuffling."""
+                  offset: int | None = None) -> DataFrame:
+    """One id per distinct (partner, key) of ``source``; layout A without offset, else B."""
     keys = source.select("partner", key)
-    return mint_ids(keys, [key], id_col, partners, offset, pre_aggregate=repeated).select("partner", key, id_col)
+    return mint_ids(keys, [key], id_col, partners, offset).select("partner", key, id_col)
 
 
 def ids_person(demographic: DataFrame, partners: Mapping[str, int]) -> DataFrame:
@@ -62,7 +60,7 @@ def ids_visit(encounter: DataFrame, partners: Mapping[str, int]) -> DataFrame:
 
 def ids_care_site(encounter: DataFrame, partners: Mapping[str, int]) -> DataFrame:
     facilities = encounter.where(F.col("FACILITYID").isNotNull())
-    return key_crosswalk(facilities, "FACILITYID", "care_site_id", partners, repeated=True)
+    return key_crosswalk(facilities, "FACILITYID", "care_site_id", partners)
 
 
 def ids_location(encounter: DataFrame, lds_address_history: DataFrame,
@@ -71,7 +69,7 @@ def ids_location(encounter: DataFrame, lds_address_history: DataFrame,
     zips = encounter.select("partner", F.col("FACILITY_LOCATION").alias("zip"), "SOURCE").unionByName(
         lds_address_history.select("partner", F.col("ADDRESS_ZIP5").alias("zip"), "SOURCE"))
     out = mint_ids(zips, ["zip"], "location_id", partners, OFFSETS["location"],
-                   extra_aggs=[F.min("SOURCE").alias("source")], pre_aggregate=True)
+                   extra_aggs=[F.min("SOURCE").alias("source")])
     return out.select("partner", "zip", "location_id", "source")
 
 
@@ -196,8 +194,8 @@ def ids_in_place(name: str, partners: Mapping[str, int]) -> Callable[[DataFrame]
 
     It must be given the rows the crosswalk is minted from: the whole source table, the lab
     rows with a LAB_PX for lab procedures, and the populated vital measures for vitals.
-    Conversion uses it when no stored crosswalk is given, sparing the crosswalk's own
-    shuffle and the join back to the facts.
+    A conversion made with ``mint_in_place`` uses it for deliveries whose fact keys are known
+    to be unique, sparing the crosswalk's key shuffles and the join back to the facts.
     """
     if name == "ids_vital":
         return lambda measures: with_ids_in_place(

@@ -83,7 +83,7 @@ def address_locations(lds_address_history: DataFrame, partners: Mapping[str, int
         F.max("ADDRESS_STATE").alias("state"),
         F.max("ADDRESS_COUNTY").alias("county"),
         F.max("SOURCE").alias("source"),
-    ], pre_aggregate=True)
+    ])
 
 
 def location(ids_location: DataFrame, address_locs: DataFrame, run_ts: _dt.datetime) -> DataFrame:

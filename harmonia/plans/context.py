@@ -77,13 +77,17 @@ class Conversion:
 
     ``sources`` maps table names to DataFrames (a :class:`TableSet` reads them on demand);
     ``stored`` holds crosswalks and maps written by an earlier job, which then take the
-    place of recomputing them.
+    place of recomputing them. ``mint_in_place`` gives fact rows their ids without building
+    their crosswalks (same ids, fewer shuffles); it suits deliveries whose fact keys are
+    known to be unique, since every copy of a key meets in one task.
     """
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame],
                  run_timestamp: _dt.datetime | None = None, partners: Mapping[str, int] | None = None,
-                 stored: Mapping[str, DataFrame] | None = None, vocabulary_units: bool = False):
+                 stored: Mapping[str, DataFrame] | None = None, vocabulary_units: bool = False,
+                 mint_in_place: bool = False):
         self.spark = spark
+        self.mint_in_place = mint_in_place
         self.vocabulary_units = vocabulary_units
         self.sources = sources
         self.run_ts = run_timestamp or default_run_timestamp()
@@ -178,8 +182,10 @@ class Conversion:
         return CROSSWALKS + tuple(n for n, table in OPTIONAL_CROSSWALKS.items() if self.has(table))
 
     def own_ids(self, name: str):
-        """Ids for a fact stager: the stored crosswalk ``name``, else minted on the facts in place."""
-        return self.stored[name] if name in self.stored else K.ids_in_place(name, self.partners)
+        """Ids for a fact stager: the stored or built crosswalk ``name``, or a step minting them in place."""
+        if name in self.stored or not self.mint_in_place:
+            return self.crosswalk(name)
+        return K.ids_in_place(name, self.partners)
 
     # Concept maps ----------------------------------------------------------------------
     @cached_property

@@ -53,9 +53,9 @@ def test_informative_codes(spark):
 
 def test_event_dates(spark):
     got = one_column(spark, ["2020-1-5", "2020-02-30", "2020-01-05 10:00:00", None, "2020/01/05",
-                             " 2020-01-05", "20201-01-05"], dates.normalize_date)
+                             " 2020-01-05", "20201-01-05", "0000-01-05"], dates.normalize_date)
     s = dt.date(1900, 1, 1)
-    assert got == [dt.date(2020, 1, 5), s, s, s, s, s, s]
+    assert got == [dt.date(2020, 1, 5), s, s, s, s, s, s, s]
 
 
 def test_event_datetimes(spark):
