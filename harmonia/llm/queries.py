@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from harmonia.llm import near_duplicates, quality_rules
+from harmonia.llm import decontamination, factorization_machine, near_duplicates, quality_rules
 from harmonia.llm.tables import stored
 
 
@@ -26,3 +26,18 @@ def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     cutoffs = quality_rules.certified_cutoffs(stats, _table(spark, root, "labels"))
     return quality_rules.with_verdict(stats, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out from training."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = factorization_machine.train(docs, _table(spark, root, "labels").where(~held_out), ("n_chars",))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         factorization_machine.score(model, F.col("text"), F.col("n_chars")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with the words they cover."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
