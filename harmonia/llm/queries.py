@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from harmonia.llm import decontamination, factorization_machine, near_duplicates, quality_rules
+from harmonia.llm import (decontamination, factorization_machine, length_buckets, near_duplicates, perspectives, quality_rules,
+                          shard_tree, tokens, url_model, web_archives)
 from harmonia.llm.tables import stored
+from harmonia.plans.storage import run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +44,52 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, with the words they cover."""
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document; counts are kept in the folder named by ``harmonia.token_cache``."""
+    cache = spark.conf.get("harmonia.token_cache", None) or run_dir(spark, "token-cache")
+    counts = tokens.cached_token_counts(_table(spark, root, "documents"), _tokenizer(), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def length_bucket_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in batches of similar token length."""
+    docs = _table(spark, root, "documents")
+    return length_buckets.pack(docs.select("doc_id", tokens.token_count(F.col("text"), _tokenizer()).alias("n_tokens")))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard among 24, and its shard once a 25th is added."""
+    text = F.col("text")
+    rows = stored(_table(spark, root, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32")), "document-sizes")
+    return (shard_tree.with_shards(rows, shard_tree.even_tree(24)).withColumn("law", F.lit("key"))
+            .withColumn("grown_shard", shard_tree.shard_of(F.col("doc_id"), shard_tree.even_tree(25))))
+
+
+def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation from each speaker's view."""
+    return perspectives.rotate(_table(spark, root, "conversations"))
+
+
+URL_RULES = [url_model.Rule("block", "net", "/"), url_model.Rule("allow", "example.net", "/en/"),
+             url_model.Rule("block", "example.com", "/de/"), url_model.Rule("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's URL judged by the rules, or else by what they teach."""
+    return url_model.judge(_table(spark, root, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from the archives it was written to."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = web_archives.write_archives(_table(spark, root, "pages"), run_dir(spark, "archives"), now)
+    return web_archives.read_archives(index).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
