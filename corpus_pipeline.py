@@ -22,10 +22,10 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the rules, at cutoffs certified on the labelled ones."""
-    judged = quality_rules.with_text_statistics(docs)
-    labelled = quality_rules.with_text_statistics(docs.select("doc_id", "lang", "text"))
-    cutoffs = stored(quality_rules.certified_cutoffs(labelled, _labels(spark, folder)), "cutoffs")
-    return quality_rules.with_verdict(judged, cutoffs).where("kept").select(docs.columns)
+    rows = docs.select("doc_id", "lang", F.struct("*").alias("row"))
+    counted = stored(quality_rules.with_text_statistics(rows, "row.text"), "text-statistics")
+    cutoffs = quality_rules.certified_cutoffs(counted, _labels(spark, folder))
+    return quality_rules.with_verdict(counted, cutoffs).where("kept").select("row.*")
 
 
 def passing_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

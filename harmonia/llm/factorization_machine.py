@@ -76,7 +76,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int = 8, steps: int = 1200,
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int = 8, steps: int = 600,
         rate: float = 0.1, decay: float = 1e-4, batch: int = 64) -> FactorizationMachine:
     """Fit by AdaGrad on the log loss, in about ``steps`` steps whatever the number of rows. Rows of one class, or none, give that class's share as score."""
     rng = np.random.default_rng(11)
