@@ -21,13 +21,13 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 LEVELS = 64
 
-#: Ratios that grow as a text gets worse; a level is this many of the ratio's units.
+#: Ratios that grow as a text gets worse: counted per, and a level's size.
 RULES = {
-    "symbols_per_word": (F.col("n_symbols") / F.col("n_words"), 0.05),
-    "duplicate_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.02),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), 0.02),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.02),
-    "exclamations": (F.col("n_exclamations") / F.col("n_words"), 0.05),
+    "symbols_per_word": ("n_symbols", "n_words", 0.05),
+    "duplicate_lines": ("n_dup_lines", "n_lines", 0.02),
+    "repeated_words": ("n_repeat_words", "n_words", 0.02),
+    "capitals": ("n_capitals", "word_chars", 0.02),
+    "exclamations": ("n_exclamations", "n_words", 0.05),
 }
 
 
@@ -80,9 +80,10 @@ def base_failed() -> Column:
 
 def _levels() -> Column:
     """The level of each rule's ratio, 0 for a ratio that cannot be formed."""
-    return F.array(*[F.struct(F.lit(name).alias("rule"),
-                              F.coalesce(F.least(F.floor(ratio / unit), F.lit(LEVELS)), F.lit(0)).cast("int").alias("level"))
-                     for name, (ratio, unit) in RULES.items()])
+    ratio = lambda count, per: F.try_divide(F.col(count), F.col(per))
+    return F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(
+        F.least(F.floor(ratio(count, per) / unit), F.lit(LEVELS)), F.lit(0)).cast("int").alias("level"))
+        for name, (count, per, unit) in RULES.items()])
 
 
 def log_binomial_cdf(k: Column, n: Column, p: float) -> Column:
