@@ -9,16 +9,19 @@ so that every query of one day's run stamps the same value.
 from __future__ import annotations
 
 import datetime as _dt
+from collections import ChainMap
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from harmonia.operators import extracts as S
 from harmonia.operators import reports as R
 from harmonia.operators.crosswalks import merge_crosswalk
+from harmonia.operators.routing import route_events
 from harmonia.operators.keys import append_extra_columns as _append_extra_columns
 from harmonia.plans.context import Conversion
-from harmonia.functions.dates import standardize_mixed_date
-from harmonia.sources.tables import TableSet
+from harmonia.functions.dates import split_timestamp, standardize_mixed_date
+from harmonia.sources.tables import TableSet, combined_extracts
 
 RUN_TIMESTAMP_SETTING = "harmonia.run_timestamp"
 
@@ -35,6 +38,12 @@ def conversion(spark: SparkSession, root: str) -> Conversion:
     return Conversion(spark, TableSet(spark, root), run_timestamp=run_timestamp(spark))
 
 
+def full_conversion(spark: SparkSession, root: str) -> Conversion:
+    """The conversion with the further extracts too: medications, findings, enrollment, death and release."""
+    tables = TableSet(spark, root)
+    return Conversion(spark, ChainMap(combined_extracts(tables), tables), run_timestamp=run_timestamp(spark))
+
+
 # Crosswalks -----------------------------------------------------------------------------
 def ids_person(spark, root): return conversion(spark, root).ids_person
 def ids_provider(spark, root): return conversion(spark, root).ids_provider
@@ -117,11 +126,17 @@ def append_extra_columns(spark, root):
     return _append_extra_columns(conv.ids_diagnosis, conv.src("diagnosis"), "DIAGNOSISID", "DIAGNOSISID")
 
 
-def standardize_admit_dates(spark, root):
-    """Encounter admit dates written in any declared layout, as proper dates."""
-    enc = TableSet(spark, root)["encounter"]
-    return enc.select("partner", "ENCOUNTERID", "ADMIT_DATE",
-                      standardize_mixed_date("ADMIT_DATE").alias("admit_date"))
+def standardize_result_dates(spark, root):
+    """Lab result dates written in any declared layout, as proper dates."""
+    return TableSet(spark, root)["lab_result_cm"].select(
+        "partner", "LAB_RESULT_CM_ID", "RESULT_DATE", standardize_mixed_date("RESULT_DATE").alias("result_date"))
+
+
+def split_admit_timestamps(spark, root):
+    """Encounter admit dates that carry a time, split into date and time."""
+    parts = split_timestamp("ADMIT_DATE")
+    return TableSet(spark, root)["encounter"].select(
+        "partner", "ENCOUNTERID", "ADMIT_DATE", parts["date"].alias("event_date"), parts["time"].alias("event_time"))
 
 
 # Reports --------------------------------------------------------------------------------
@@ -142,12 +157,13 @@ def orphan_reference_report(spark, root): return R.orphan_reference_report(Table
 
 def unmapped_codes_report(spark, root):
     conv = conversion(spark, root)
-    return R.unmapped_codes_report(conv.all_events, conv.routing_map)
+    return R.unmapped_codes_report(conv.all_events, conv.source_concept_map)
 
 
 def standard_map_coverage(spark, root):
     conv = conversion(spark, root)
-    return R.standard_map_coverage(conv.src("concept"), conv.routing_map)
+    maps = {d: conv.standard_map(d) for d in ("Drug", "Measurement", "Observation", "Procedure")}
+    return R.standard_map_coverage(conv.src("concept"), conv.source_concept_map, maps | {"Condition": conv.condition_standard_map})
 
 
 def merge_person_crosswalk(existing: DataFrame, delivery: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -177,23 +193,14 @@ def convert_all(spark, root):
     return jobs.convert_all(stored, run_dir(spark, "omop"))
 
 
-def write_chunked_extract(spark, root, max_rows: int = 1000):
-    """Write the diagnosis table as headed TSV files of at most ``max_rows`` rows each, in a new
-    folder of the shared checkpoint folder; returns (file, rows) read back from each file."""
-    from pyspark.sql import functions as F
+def write_chunked_extract(spark, root, table: str = "lab_result_cm", max_rows: int = 50_000):
+    """Write a table as headed TSV files of at most ``max_rows`` rows each, in a new folder of the
+    shared checkpoint folder; returns (file_name, rows) read back from each file."""
     from harmonia.plans.storage import run_dir
-    from harmonia.sources.delimited import CSV_OPTIONS, write_chunked
-    path = run_dir(spark, "extract-diagnosis")
-    write_chunked(TableSet(spark, root)["diagnosis"], path, max_rows)
-    back = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return back.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def split_timestamps(df: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_date`` and ``<column>_time`` (HH:MM:SS) split from date-and-time text."""
-    from harmonia.functions.dates import split_timestamp
-    parts = split_timestamp(column)
-    return df.withColumn(f"{column}_date", parts["date"]).withColumn(f"{column}_time", parts["time"])
+    from harmonia.sources.delimited import chunk_sizes, write_chunked
+    path = run_dir(spark, f"extract-{table}")
+    write_chunked(TableSet(spark, root)[table], path, max_rows)
+    return chunk_sizes(spark, path)
 
 
 def pseudonymize_patients(spark, root, secret: str):
@@ -218,3 +225,43 @@ def measurement_value_profile(spark, root):
 
 def visit_type_summary(spark, root):
     return R.visit_type_summary(conversion(spark, root).visit_occurrence)
+
+
+# Further extracts -----------------------------------------------------------------------
+def ids_further_sources(spark, root):
+    """One id for each record of the condition, medication and observation extracts."""
+    conv = full_conversion(spark, root)
+    keys = {"condition": "CONDITIONID", "med_admin": "MEDADMINID", "dispensing": "DISPENSINGID",
+            "immunization": "IMMUNIZATIONID", "obs_clin": "OBSCLINID", "obs_gen": "OBSGENID"}
+    return reduce(DataFrame.unionByName, [
+        conv.crosswalk(f"ids_{name}").select(F.lit(name).alias("source_table"), "partner", F.col(key).alias("source_id"), "omop_id")
+        for name, key in keys.items()])
+
+
+def events_condition(spark, root): return full_conversion(spark, root).events_condition
+def events_obs_clin(spark, root): return full_conversion(spark, root).events_obs_clin
+def events_obs_gen(spark, root): return full_conversion(spark, root).events_obs_gen
+def drug_exposure_all_sources(spark, root): return full_conversion(spark, root).drug_exposure
+def observation_period(spark, root): return full_conversion(spark, root).observation_period
+def death(spark, root): return full_conversion(spark, root).death
+def cdm_source(spark, root): return full_conversion(spark, root).cdm_source
+
+
+def route_further_events(spark, root):
+    """Reported conditions and observations in every domain that their code belongs to."""
+    conv = full_conversion(spark, root)
+    events = conv.events_condition.unionByName(conv.events_obs_clin).unionByName(conv.events_obs_gen)
+    return route_events(events, conv.routing_map).select(
+        F.col("domain").alias("domain_id"), "partner", "common_id", "person_id", F.col("routed_concept_id").alias("concept_id"),
+        F.col("routed_source_concept_id").alias("source_concept_id"), "event_start_date", "event_end_date",
+        "common_data_source_value", "pcornet_code_type", "value_as_number", "value_as_string", "value_as_concept_id",
+        "visit_occurrence_id", "mapped_from")
+
+
+def condition_supplementary(spark, root): return full_conversion(spark, root).supplementary("condition_supplementary")
+def obs_clin_supplementary(spark, root): return full_conversion(spark, root).supplementary("obs_clin_supplementary")
+def obs_gen_supplementary(spark, root): return full_conversion(spark, root).supplementary("obs_gen_supplementary")
+def dispensing_supplementary(spark, root): return full_conversion(spark, root).supplementary("dispensing_supplementary")
+def med_admin_supplementary(spark, root): return full_conversion(spark, root).supplementary("med_admin_supplementary")
+def immunization_supplementary(spark, root): return full_conversion(spark, root).supplementary("immunization_supplementary")
+def death_supplementary(spark, root): return full_conversion(spark, root).supplementary("death_supplementary")

@@ -88,9 +88,9 @@ def split_birth_date(column: Column | str) -> dict[str, Column]:
 
 
 def split_timestamp(column: Column | str) -> dict[str, Column]:
-    """Date and ``HH:MM:SS`` time of ``yyyy-M-d H:m[:s]`` text; NULL when it is not one."""
+    """Date and ``HH:MM:SS`` time of ``yyyy-M-d HH:MM:SS`` text; NULL when it is not exactly that."""
     c = _c(column)
-    pattern = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})[ T]([0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)$"
+    pattern = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
     date_text = F.regexp_extract(c, pattern, 1)
     time_text = F.regexp_extract(c, pattern, 2)
     d = parse_date(date_text)
@@ -103,20 +103,7 @@ def split_timestamp(column: Column | str) -> dict[str, Column]:
 
 
 # Accepted layouts for mixed-format date text, tried in order.
-MIXED_DATE_FORMATS = (
-    "yyyy-M-d",
-    "yyyy/M/d",
-    "M/d/yyyy",
-    "M-d-yyyy",
-    "yyyyMMdd",
-    "d-MMM-yyyy",
-    "MMM d, yyyy",
-    "yyyy-M-d H:m:s",
-    "yyyy-M-d H:m",
-    "yyyy-M-d'T'H:m:s",
-    "M/d/yyyy H:m:s",
-    "M/d/yyyy H:m",
-)
+MIXED_DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "yyyy-M-d H:mm:ss")
 
 
 def standardize_mixed_date(column: Column | str, formats: tuple[str, ...] = MIXED_DATE_FORMATS) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmonia.functions.dates import midnight_of, normalize_date, split_birth_date
+from harmonia.functions.dates import midnight_of, normalize_date, parse_date, split_birth_date
 from harmonia.functions.ids import mint_ids
 from harmonia.functions.valuesets import recode
 from harmonia.operators.crosswalks import ENROLLMENT_KEY, OFFSETS
@@ -223,7 +223,7 @@ def cdm_source(harvest: DataFrame, vocabulary: DataFrame, run_ts: _dt.datetime,
         F.col("DATAMARTID").alias("cdm_source_abbreviation"),
         F.lit(holder).alias("cdm_holder"),
         F.lit(description).alias("source_description"),
-        normalize_date("REFRESH_ENCOUNTER_DATE").alias("source_release_date"),
+        parse_date("REFRESH_ENCOUNTER_DATE").alias("source_release_date"),
         F.lit(run_ts.date()).alias("cdm_release_date"),
         F.lit("CDM v5.4.0").alias("cdm_version"),
         "vocabulary_version",

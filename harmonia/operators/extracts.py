@@ -16,10 +16,10 @@ def partner_extract(table: DataFrame, site_code: str) -> DataFrame:
 
 
 def linked_patient_extract(demographic: DataFrame, linkage: DataFrame, site_code: str) -> DataFrame:
-    """Patients the linkage table marks as found at ``site_code``."""
+    """Patients of ``site_code`` whom the linkage table marks as found there."""
     flag = f"found_in_{site_code.lower()}"
     linked = linkage.where(F.col(flag) == "1").select("PATID")
-    return demographic.join(linked, "PATID", "left_semi")
+    return demographic.where(F.col("partner") == site_code).join(linked, "PATID", "left_semi")
 
 
 def distinct_facilities(encounter: DataFrame) -> DataFrame:

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from harmonia.schemas import TARGETS, conform
 
-# Largest routing map, in rows, that is shipped to every task instead of shuffling events.
-BROADCAST_MAP_ROWS = 5_000_000
-
-
 def union_events(events: list[DataFrame]) -> DataFrame:
     out = events[0]
     for e in events[1:]:
@@ -25,7 +21,7 @@ def union_events(events: list[DataFrame]) -> DataFrame:
     return out
 
 
-def route_events(events: DataFrame, routing: DataFrame, broadcast_rows: int | None = BROADCAST_MAP_ROWS) -> DataFrame:
+def route_events(events: DataFrame, routing: DataFrame) -> DataFrame:
     """Events times their (domain, source concept, standard concept) rows; unknown codes drop.
 
     Codes match exactly (no trimming); a NULL code or code type never matches.
@@ -37,8 +33,6 @@ def route_events(events: DataFrame, routing: DataFrame, broadcast_rows: int | No
         F.col("source_concept_id").alias("routed_source_concept_id"),
         F.col("concept_id").alias("routed_concept_id"),
     )
-    if broadcast_rows is not None and m.count() <= broadcast_rows:
-        m = F.broadcast(m)
     return events.join(m, ["common_data_source_value", "pcornet_code_type"], "inner")
 
 

@@ -107,30 +107,6 @@ def specialty_standard_map(concept: DataFrame, relationship: DataFrame) -> DataF
         "concept_code", F.col("concept_id_2").cast("int").alias("specialty_concept_id"))
 
 
-def routing_map(source_map: DataFrame, relationship: DataFrame) -> DataFrame:
-    """One table that routes a (code, code type) to every domain it belongs to.
-
-    Rows: (domain, code, code_type, source_concept_id, concept_id) for each valid source
-    concept of a routed domain, times its standard-map rows (NULL concept when none).
-    """
-    parts = []
-    for domain in ROUTED_DOMAINS:
-        s = _domain(source_map, domain).where(F.col("invalid_reason").isNull()).select(
-            "concept_code", "code_type", "source_concept_id")
-        std = standard_map_for(source_map, relationship, domain).select(
-            "concept_code", "code_type", "concept_id")
-        parts.append(s.join(std, ["concept_code", "code_type"], "left").select(
-            F.lit(domain).alias("domain"), "concept_code", "code_type", "source_concept_id", "concept_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# Largest unit table, in rows, that is shipped to every task; the UCUM vocabulary is about 1,000.
-BROADCAST_UNIT_ROWS = 100_000
-
-
 def unit_concepts_from_vocabulary(concept: DataFrame) -> DataFrame:
     """Unit text to unit concept from the vocabulary's UCUM concepts (exact case).
 
@@ -143,9 +119,6 @@ def unit_concepts_from_vocabulary(concept: DataFrame) -> DataFrame:
 
 def with_vocabulary_units(events: DataFrame, unit_concepts: DataFrame) -> DataFrame:
     """Fill ``unit_concept_id`` from the vocabulary where the built-in list has no entry."""
-    u = unit_concepts
-    if u.count() <= BROADCAST_UNIT_ROWS:
-        u = F.broadcast(u)
-    joined = events.join(u, "unit_source_value", "left")
+    joined = events.join(unit_concepts, "unit_source_value", "left")
     filled = F.coalesce(F.col("unit_concept_id"), F.col("vocabulary_unit_concept_id"))
     return joined.withColumn("unit_concept_id", filled).drop("vocabulary_unit_concept_id").select(*events.columns)

@@ -51,11 +51,8 @@ def land_source_extracts(spark: SparkSession, extract_root: str, out_root: str,
     counts = []
     for table in tables:
         columns = [c for c in SOURCE_COLUMNS[table] if c != "partner"]
-        df = read_delimited(spark, f"{extract_root}/{table}/*/", columns, multi_line=multi_line,
-                            required=_key_columns(table))
-        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-        partner = F.regexp_replace(folder, r"^partner=", "")
-        df = df.select(partner.alias("partner"), *columns)
+        df = read_delimited(spark, f"{extract_root}/{table}/*", columns, multi_line, _key_columns(table), "partner")
+        df = df.withColumn("partner", F.regexp_replace("partner", "^partner=", ""))
         write_table(df, f"{out_root}/{table}", ("partner",))
         stored = spark.read.parquet(f"{out_root}/{table}")
         counts.append(stored.groupBy("partner").agg(F.count(F.lit(1)).alias("rows"))

@@ -60,3 +60,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files or folders, other than hidden ones, that a path pattern names; itself if it names none."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [str(st.getPath()) for st in found or () if st.getPath().getName()[:1] not in "_."] or [pattern]
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, or of the first file in a folder; empty if there is none."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [st.getPath() for st in fs.listStatus(p) if st.isFile() and st.getPath().getName()[:1] not in "_."]
+    if not files:
+        return ""
+    stream = fs.open(files[0])
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()

@@ -28,8 +28,12 @@ def jdbc_extract(spark: SparkSession, url: str, table: str, properties: Mapping[
 
 
 def partner_predicates(partners: Sequence[str], column: str = "SOURCE") -> list[str]:
-    """One JDBC predicate per partner, so each site's rows are pulled by its own task."""
-    return [f"{column} = '{p}'" for p in partners]
+    """One JDBC predicate per partner, in any letter case, and one for all other rows and NULL.
+
+    Each row meets exactly one of them, so each site's rows are pulled by a task of their own.
+    """
+    codes = ", ".join(f"'{p.upper()}'" for p in partners)
+    return [*[f"UPPER({column}) = '{p.upper()}'" for p in partners], f"{column} IS NULL OR UPPER({column}) NOT IN ({codes})"]
 
 
 def column_types_ddl(spec: str, text_columns: bool = True) -> str:

@@ -35,6 +35,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+#: Extracts delivered together in one table: the table, and the name of the extract's own key there.
+COMBINED_EXTRACTS = {
+    "enrollment": ("patient_extracts", None), "death": ("patient_extracts", None),
+    "med_admin": ("medication_extracts", "MEDADMINID"), "dispensing": ("medication_extracts", "DISPENSINGID"),
+    "immunization": ("medication_extracts", "IMMUNIZATIONID"), "condition": ("finding_extracts", "CONDITIONID"),
+    "obs_clin": ("finding_extracts", "OBSCLINID"), "obs_gen": ("finding_extracts", "OBSGENID"),
+    "harvest": ("release_extracts", "DATAMARTID"), "vocabulary": ("release_extracts", "vocabulary_id"),
+}
+
+
+def combined_extracts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each extract of the combined tables present, with its key under the extract's own column name."""
+    found = {}
+    for name, (table, key) in COMBINED_EXTRACTS.items():
+        if table in tables:
+            rows = tables[table].where(F.col("extract") == name).drop("extract")
+            found[name] = rows.withColumnRenamed("record_id", key) if key else rows
+    return found
+
+
 class TableSet(Mapping):
     """Lazily opened tables under one root; ``tables['diagnosis']`` reads on first use."""
 

@@ -81,19 +81,19 @@ def test_birth_dates(spark):
 
 
 def test_split_timestamps(spark):
-    df = spark.createDataFrame([("2020-01-05 7:05",), ("2020-01-05T10:00:00",), ("2020-01-05",), (None,),
-                                ("2020-02-30 10:00",)], "c string")
+    df = spark.createDataFrame([("2020-1-05 07:05:09",), ("2020-01-05T10:00:00",), ("2020-01-05",), (None,),
+                                ("2020-02-30 10:00:00",)], "c string")
     parts = dates.split_timestamp("c")
     got = [tuple(r) for r in df.select(parts["date"], parts["time"]).collect()]
-    assert got == [(dt.date(2020, 1, 5), "07:05:00"), (dt.date(2020, 1, 5), "10:00:00"), (None, None),
+    assert got == [(dt.date(2020, 1, 5), "07:05:09"), (None, None), (None, None),
                    (None, None), (None, None)]
 
 
 def test_mixed_dates(spark):
-    got = one_column(spark, ["2020-01-05", "2020/1/5", "01/05/2020", "NULL", "", None, "garbage"],
+    got = one_column(spark, ["2020-01-05", "2020/1/5", "01/05/2020", "2020-1-5 7:05:00", "5-JAN-2020", "NULL", "", None, "2021-02-30"],
                      dates.standardize_mixed_date)
     d = dt.date(2020, 1, 5)
-    assert got == [d, d, d, None, None, None, None]
+    assert got == [d, d, d, d, None, None, None, None, None]
 
 
 def test_procedure_type(spark):

@@ -14,7 +14,8 @@ from harmonia.operators import entities as E
 from harmonia.operators import crosswalks as K
 from harmonia.registry import DEFAULT_PARTNERS
 from harmonia.schemas import EMPTY_TABLES, SOURCE_COLUMNS, TARGETS, empty_table, struct_of
-from harmonia.sources.delimited import read_delimited, write_chunked, write_delimited
+from harmonia.sources.delimited import chunk_sizes, read_delimited, write_chunked, write_delimited
+from harmonia.sources.jdbc import partner_predicates
 from tests.test_conversion import table
 
 RUN_TS = dt.datetime(2024, 1, 1)
@@ -32,8 +33,28 @@ def test_tsv_round_trip_keeps_tabs_quotes_newlines_and_zeros(spark):
     write_delimited(df, path)
     back = read_delimited(spark, path, ["PATID", "RAW_A", "RAW_B"], multi_line=True)
     got = sorted(tuple(r) for r in back.collect())
-    want = sorted((a, b, c if c != "" else None) for a, b, c in rows)
-    assert got == want
+    assert got == sorted(rows)
+
+
+def test_sites_with_different_column_orders_keep_their_columns(spark):
+    # Made-up patients with padded, empty and missing text.
+    root = scratch()
+    first = [(" 01", "", "F"), ("2 ", None, "M")]
+    write_delimited(spark.createDataFrame(first, "PATID string, RAW_SEX string, SEX string"), f"{root}/A")
+    write_delimited(spark.createDataFrame([("UN", "03", "x")], "SEX string, PATID string, RAW_SEX string"), f"{root}/B")
+    back = read_delimited(spark, f"{root}/*", ["PATID", "RAW_SEX", "SEX"])
+    assert {tuple(r) for r in back.collect()} == {*first, ("03", "x", "UN")}
+
+
+def test_chunk_sizes_of_an_empty_table(spark):
+    path = os.path.join(scratch(), "none")
+    write_chunked(spark.createDataFrame([], "PATID string"), path, 10)
+    assert [r["rows"] for r in chunk_sizes(spark, path).collect()] == [0]
+
+
+def test_partner_predicates_cover_every_row_once(spark):
+    df = spark.createDataFrame([("ARB",), ("arb",), (None,), ("XYZ",), ("BLM",)], "SOURCE string")
+    assert [df.where(p).count() for p in partner_predicates(["ARB", "BLM"])] == [2, 1, 2]
 
 
 def test_missing_required_column_fails(spark):
