@@ -6,8 +6,9 @@
 2. Four bins form a band. Texts with an equal band share a bucket; texts at 80 % similarity share
    at least one of 32 with probability 1 - 5e-8.
 3. A bucket gives stars of candidate edges, each member to the bucket's least and greatest id, so
-   X
-4. Candidates are confirmed on their full shingle sets, and connected components of the confirmed
+   candidates grow with a bucket's members, not with its pairs. Members linked to neither centre get
+   two more, the ends of another order of the ids that differs from band to band.
+4.Candidates are confirmed on their full shingle sets, and connected components of the confirmed
    links give each document its group.
 
 Texts with equal shingle sets are linked by the set's digest and go on as one representative.
