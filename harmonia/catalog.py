@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from harmonia.operators import extracts as S
 from harmonia.operators import reports as R
-from harmonia.operators.crosswalks import merge_crosswalk
 from harmonia.operators.routing import route_events
 from harmonia.operators.keys import append_extra_columns as _append_extra_columns
 from harmonia.plans.context import Conversion
@@ -166,12 +165,6 @@ def standard_map_coverage(spark, root):
     return R.standard_map_coverage(conv.src("concept"), conv.source_concept_map, maps | {"Condition": conv.condition_standard_map})
 
 
-def merge_person_crosswalk(existing: DataFrame, delivery: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Upsert a patient delivery into an issued person crosswalk."""
-    from harmonia.registry import DEFAULT_PARTNERS
-    return merge_crosswalk(existing, delivery, "PATID", "person_id", DEFAULT_PARTNERS)
-
-
 # Jobs -----------------------------------------------------------------------------------
 def build_crosswalks(spark, root):
     """Build, check and store every crosswalk and concept map in a new folder of the shared

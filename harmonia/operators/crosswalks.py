@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.codes import composite_key, is_informative, is_measured
 from harmonia.functions.dates import parse_date
-from harmonia.functions.ids import mint_ids, with_ids_in_place
+from harmonia.functions.ids import N_BUCKETS, bucket_of, id_from_seq, mint_ids, with_ids_in_place
 
 # Source offsets for layout-B ids.
 OFFSETS: dict[str, int] = {
@@ -223,28 +223,31 @@ def patient_location(lds_address_history: DataFrame, locations: DataFrame) -> Da
     return best.select("partner", "PATID", "location_id")
 
 
-def merge_crosswalk(existing: DataFrame, delivery: DataFrame, key: str, id_col: str,
-                    partners: Mapping[str, int]) -> DataFrame:
-    """Upsert a delivery's keys into an issued layout-A crosswalk.
+def new_ids(existing: DataFrame, delivery: DataFrame, key: str, id_col: str,
+            partners: Mapping[str, int], offset: int | None = None) -> DataFrame:
+    """(partner, key, id) for the delivery's keys that an issued crosswalk lacks.
 
-    Issued ids never change. A new key in bucket ``b`` with 0-based rank ``r`` among the new
-    keys of its partner and bucket gets ``seq = (level + r) * 4096 + b``, where ``level`` is
-    one past the highest level the partner has issued, so it cannot meet an issued id.
-    Repeating the merge with the same delivery adds nothing.
+    A new key in bucket ``b`` with 0-based rank ``r`` among the new keys of its partner and
+    bucket gets ``seq = (level + r) * 4096 + b``, where ``level`` is one past the highest level
+    the partner has issued, so it cannot meet an issued id. ``offset`` must be that of the
+    issued ids. A NULL key is a key like any other.
     """
-    from harmonia.functions.ids import N_BUCKETS, bucket_of, id_from_seq
-    from pyspark.sql import Window
-
-    old = existing.select("partner", key, id_col)
-    new_keys = delivery.select("partner", key).distinct().join(old.select("partner", key), ["partner", key],
-                                                               "left_anti")
+    old = existing.select(F.col("partner").alias("_partner"), F.col(key).alias("_key"))
+    keys = delivery.select("partner", key).distinct()
+    unseen = keys.join(old, (keys["partner"] == old["_partner"]) & keys[key].eqNullSafe(old["_key"]), "left_anti")
+    ids_per_level = N_BUCKETS * (100 if offset is None else 10_000)
     # One row per partner (the registry bounds it to 100 rows).
-    levels = old.groupBy("partner").agg(
-        (F.max(F.floor(F.col(id_col) / F.lit(100)) / F.lit(N_BUCKETS)).cast("long") + F.lit(1)).alias("_level"))
-    staged = new_keys.withColumn("_b", bucket_of(F.col(key))).join(F.broadcast(levels), "partner", "left")
+    levels = existing.groupBy("partner").agg((F.expr(f"max(`{id_col}` div {ids_per_level})") + 1).alias("_level"))
+    staged = unseen.withColumn("_b", bucket_of(F.col(key))).join(F.broadcast(levels), "partner", "left")
     w = Window.partitionBy("partner", "_b").orderBy(F.col(key).asc_nulls_first())
     rank = (F.row_number().over(w) - 1).cast("long")
-    seq = (F.coalesce(F.col("_level"), F.lit(0)).cast("long") + rank) * F.lit(N_BUCKETS) + F.col("_b")
-    minted = staged.withColumn(id_col, id_from_seq(seq, F.col("partner"), partners, None)).select(
-        "partner", key, id_col)
-    return old.unionByName(minted)
+    seq = (F.coalesce(F.col("_level"), F.lit(0)) + rank) * F.lit(N_BUCKETS) + F.col("_b")
+    return staged.select("partner", key, id_from_seq(seq, F.col("partner"), partners, offset).alias(id_col))
+
+
+def merge_crosswalk(existing: DataFrame, delivery: DataFrame, key: str, id_col: str,
+                    partners: Mapping[str, int], offset: int | None = None) -> DataFrame:
+    """An issued crosswalk with a delivery's new keys added. Issued ids never change, and
+    repeating the merge with the same delivery adds nothing."""
+    return existing.select("partner", key, id_col).unionByName(
+        new_ids(existing, delivery, key, id_col, partners, offset))

@@ -99,15 +99,23 @@ def location(ids_location: DataFrame, address_locs: DataFrame, run_ts: _dt.datet
 
 def care_site(encounter: DataFrame, ids_care_site: DataFrame, ids_location: DataFrame,
               run_ts: _dt.datetime) -> DataFrame:
-    """One row per (facility, facility location) with its place of service."""
-    df = resolve_required(encounter, ids_care_site, "FACILITYID", "FACILITYID", "care_site_id", "care_site_id")
+    """One row per (facility, facility location) with its place of service.
+
+    Encounters are combined per facility and zip before the joins, which then see few rows.
+    """
+    places = encounter.groupBy("partner", "FACILITYID", "FACILITY_LOCATION").agg(
+        F.max(recode("FACILITY_TYPE", "place_of_service").cast("string")).alias("_pos_text"),
+        F.max("FACILITY_TYPE").alias("_type"),
+        F.max("SOURCE").alias("_source"),
+    )
+    df = resolve_required(places, ids_care_site, "FACILITYID", "FACILITYID", "care_site_id", "care_site_id")
     df = resolve_optional(df, ids_location.where(F.col("zip").isNotNull()), "FACILITY_LOCATION", "zip",
                           "location_id", "location_id")
     grouped = df.groupBy("partner", "care_site_id", "location_id").agg(
         F.max("FACILITYID").alias("care_site_name"),
-        F.max(recode("FACILITY_TYPE", "place_of_service").cast("string")).alias("_pos_text"),
-        F.max("FACILITY_TYPE").alias("place_of_service_source_value"),
-        F.max("SOURCE").alias("source"),
+        F.max("_pos_text").alias("_pos_text"),
+        F.max("_type").alias("place_of_service_source_value"),
+        F.max("_source").alias("source"),
     )
     out = grouped.select(
         "partner", "care_site_id", "care_site_name",

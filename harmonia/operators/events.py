@@ -233,11 +233,22 @@ def _by_measure(table: dict[str, Column], default: Column | None = None) -> Colu
 
 def events_vital(vital: DataFrame, person: DataFrame, ids_vital: OwnIds, visit: DataFrame,
                  run_ts: _dt.datetime) -> DataFrame:
-    """Unpivot each reading into one event per populated measure (one scan of VITAL)."""
+    """Unpivot each reading into one event per populated measure (one scan of VITAL).
+
+    With a crosswalk, patient and visit are found once per reading, before it becomes up to
+    eight rows; ids minted in place need every measure first.
+    """
     keep = ("partner", "SOURCE", "PATID", "VITALID", "ENCOUNTERID", "MEASURE_DATE", "MEASURE_TIME",
             "VITAL_SOURCE", "BP_POSITION")
-    measures = vital_measures(vital, keep)
-    df = _resolve(measures, person, ids_vital, "VITALID", "omop_id", visit, own_on=["VITALID", "data_type"])
+    own_on = ["VITALID", "data_type"]
+    if isinstance(ids_vital, DataFrame):
+        known = resolve_required(vital, person, "PATID", "PATID", "person_id", "person_id")
+        known = resolve_optional(known, visit, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id",
+                                 "visit_occurrence_id", spread_by=["VITALID"])
+        measures = vital_measures(known, (*keep, "person_id", "visit_occurrence_id"))
+        df = resolve_own(measures, ids_vital, own_on, "omop_id", "common_id", null_safe=True)
+    else:
+        df = _resolve(vital_measures(vital, keep), person, ids_vital, "VITALID", "omop_id", visit, own_on=own_on)
     raw = F.col("raw_value")
     code = _by_measure({
         **{k: F.lit(v[0]) for k, v in VITAL_CODES.items()},

@@ -1,7 +1,8 @@
 """Batch jobs: land extracts, build and store crosswalks and maps, convert, publish.
 
-Each job reads what the previous one stored, writes with overwrite (a rerun gives the same
-tables) and raises on the first failure, so no later step reads stale output.
+Each job reads what the previous one stored and raises on the first failure. Crosswalks and
+converted tables go to a new folder for each run, and later steps read the last run that
+finished, so they never meet the tables of a failed one. Old runs are left for their owner to delete.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harmonia.operators.crosswalks import new_ids
 from harmonia.plans.context import CONCEPT_MAPS, CROSSWALKS, OPTIONAL_CROSSWALKS, Conversion
-from harmonia.plans.storage import exists, write_table
+from harmonia.plans.storage import exists, finish_run, latest_run, new_run, write_table
+from harmonia.registry import DEFAULT_PARTNERS
 from harmonia.schemas import EMPTY_TABLES, SOURCE_COLUMNS, TARGETS, VOCABULARY_SCHEMAS
 from harmonia.sources.delimited import read_delimited, read_typed
 from harmonia.sources.jdbc import jdbc_publish
@@ -95,25 +98,39 @@ def check_unique_ids(crosswalks: Mapping[str, DataFrame]) -> None:
 
 
 def build_crosswalks(conv: Conversion, out_root: str) -> DataFrame:
-    """Build, store and check every id crosswalk and concept map.
+    """Build, store and check every id crosswalk and concept map, in a new run folder of ``out_root``.
 
     Returns (crosswalk, partner, n_ids) read back from the stored crosswalks."""
-    spark = conv.spark
+    spark, folder = conv.spark, new_run(out_root)
     crosswalks = conv.delivered_crosswalks()
     for name in crosswalks + ("patient_location",):
-        write_table(conv.crosswalk(name), f"{out_root}/{name}", ("partner",))
-    write_table(conv.address_locations, f"{out_root}/address_locations", ("partner",))
+        write_table(conv.crosswalk(name), f"{folder}/{name}", ("partner",))
+    write_table(conv.address_locations, f"{folder}/address_locations", ("partner",))
     for name in CONCEPT_MAPS:
-        write_table(conv.concept_map(name), f"{out_root}/{name}")
-    write_table(conv.routing_map, f"{out_root}/routing_map")
-    stored = {name: spark.read.parquet(f"{out_root}/{name}") for name in crosswalks}
+        write_table(conv.concept_map(name), f"{folder}/{name}")
+    write_table(conv.routing_map, f"{folder}/routing_map")
+    stored = {name: spark.read.parquet(f"{folder}/{name}") for name in crosswalks}
     check_unique_ids(stored)
+    finish_run(spark, out_root, folder)
     return _union([df.groupBy("partner").agg(F.count(F.lit(1)).alias("n_ids"))
                    .select(F.lit(name).alias("crosswalk"), "partner", "n_ids") for name, df in stored.items()])
 
 
+def upsert_crosswalk(spark: SparkSession, path: str, delivery: DataFrame, key: str, id_col: str,
+                     partners: Mapping[str, int] = DEFAULT_PARTNERS, offset: int | None = None) -> DataFrame:
+    """Add a delivery's new keys to the crosswalk stored in ``path``, and return all of it.
+
+    Only new rows are appended: issued ids are neither rewritten nor changed, and a repeated
+    delivery adds nothing."""
+    issued = spark.read.parquet(path)
+    new_ids(issued, delivery, key, id_col, partners, offset).write.mode("append").partitionBy("partner").parquet(path)
+    return spark.read.parquet(path).select("partner", key, id_col)
+
+
 def stored_mappings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Crosswalks and maps written by :func:`build_crosswalks`, optional crosswalks when they were built."""
+    """Crosswalks and maps of the last finished :func:`build_crosswalks` in ``root``, optional
+    crosswalks when they were built."""
+    root = latest_run(spark, root)
     names = CROSSWALKS + ("patient_location", "address_locations", "routing_map") + CONCEPT_MAPS
     out = {name: spark.read.parquet(f"{root}/{name}") for name in names}
     for name in OPTIONAL_CROSSWALKS:
@@ -126,28 +143,32 @@ def convert_all(conv: Conversion, out_root: str) -> DataFrame:
     """Stage events, route them once, and write every target, supplementary and empty table.
 
     Routed events are written once partitioned by domain, so the four clinical tables are
-    read back by partition pruning instead of routing every event four times. Returns
+    read back by partition pruning instead of routing every event four times. The tables go to
+    a new run folder, which ``latest_run(spark, out_root)`` names once all are written. Returns
     (target_table, partner, rows) of the tables written.
     """
-    spark = conv.spark
-    write_table(conv.routed_events, f"{out_root}/_routed_events", ("domain",))
-    routed = spark.read.parquet(f"{out_root}/_routed_events")
+    spark, folder = conv.spark, new_run(out_root)
+    write_table(conv.routed_events, f"{folder}/_routed_events", ("domain",))
+    routed = spark.read.parquet(f"{folder}/_routed_events")
     stored_conv = Conversion(spark, conv.sources, conv.run_ts, conv.partners,
                              {**conv.stored, "routed_events": routed})
     counts = []
     for name in stored_conv.delivered_targets() + stored_conv.delivered_supplementary():
-        write_table(stored_conv.target(name), f"{out_root}/{name}", ("partner",))
-        stored = spark.read.parquet(f"{out_root}/{name}")
+        write_table(stored_conv.target(name), f"{folder}/{name}", ("partner",))
+        stored = spark.read.parquet(f"{folder}/{name}")
         counts.append(stored.groupBy("partner").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("target_table"), "partner", "rows"))
     for name in EMPTY_TABLES:
-        write_table(stored_conv.target(name), f"{out_root}/{name}")
+        write_table(stored_conv.target(name), f"{folder}/{name}")
+    finish_run(spark, out_root, folder)
     return _union(counts)
 
 
 def publish_tables(spark: SparkSession, root: str, names: Iterable[str], url: str,
                    properties: Mapping[str, str] | None = None, text_columns: bool = True) -> None:
-    """Overwrite one database table per stored table, with the model's column types."""
+    """Overwrite one database table per table of the last finished conversion in ``root``, with the
+    model's column types."""
+    root = latest_run(spark, root)
     for name in names:
         df = spark.read.parquet(f"{root}/{name}")
         spec = TARGETS.get(name)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FINISHED_SCHEMA = "folder string, finished double"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,6 +38,26 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run(root: str) -> str:
+    """A new folder below ``root`` for one run's tables. Readers find it once :func:`finish_run` names it."""
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
+def finish_run(spark: SparkSession, root: str, folder: str) -> None:
+    """Record that every table in ``folder`` is written and checked."""
+    done = spark.createDataFrame([(folder.rpartition("/")[2], time.time())], FINISHED_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/finished_runs")
+
+
+def latest_run(spark: SparkSession, root: str) -> str:
+    """The folder of the last run below ``root`` that finished; runs that failed are never read."""
+    root = root.rstrip("/")
+    if not exists(spark, f"{root}/finished_runs"):
+        raise FileNotFoundError(f"no finished run in {root}")
+    runs = spark.read.schema(FINISHED_SCHEMA).parquet(f"{root}/finished_runs")
+    return f"{root}/{runs.agg(F.max_by('folder', 'finished')).first()[0]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite a columnar table. Spark's commit protocol leaves either the whole table or none.
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from harmonia.operators import crosswalks as K
 from harmonia.operators import vocabulary as V
+from harmonia.plans import jobs
 from harmonia.plans.context import Conversion
+from harmonia.plans.storage import finish_run, latest_run, new_run, write_table
 from harmonia.registry import DEFAULT_PARTNERS
 from harmonia.schemas import SOURCE_COLUMNS, VOCABULARY_SCHEMAS
 
@@ -207,8 +209,6 @@ def test_optional_sources_join_the_routed_events(full_delivery):
 def test_convert_all_writes_optional_tables(spark, full_delivery):
     import tempfile
 
-    from harmonia.plans import jobs
-
     root = tempfile.mkdtemp(prefix="harmonia-test-")
     built = {r.crosswalk for r in jobs.build_crosswalks(full_delivery, f"{root}/mappings").collect()}
     assert {"ids_condition", "ids_obs_clin", "ids_enrollment", "ids_med_admin"} <= built
@@ -216,6 +216,7 @@ def test_convert_all_writes_optional_tables(spark, full_delivery):
     assert "ids_condition" in stored and "ids_dispensing" not in stored
     conv = Conversion(spark, full_delivery.sources, RUN_TS, stored=stored)
     counts = {(r.target_table, r.partner): r.rows for r in jobs.convert_all(conv, f"{root}/omop").collect()}
+    omop = latest_run(spark, f"{root}/omop")
     assert counts[("observation_period", "ARB")] == 1
     assert counts[("death", "ARB")] == 1
     assert counts[("cdm_source", "ARB")] == 1
@@ -224,6 +225,36 @@ def test_convert_all_writes_optional_tables(spark, full_delivery):
     assert counts[("condition_occurrence", "ARB")] == 2
     # RX1 and M1 share code 111, which maps to two standard drugs; RX2's code is unknown.
     assert counts[("drug_exposure", "ARB")] == 4
-    written = spark.read.parquet(f"{root}/omop/condition_occurrence").where(F.col("mapped_from") == "CONDITION")
+    written = spark.read.parquet(f"{omop}/condition_occurrence").where(F.col("mapped_from") == "CONDITION")
     cid = written.collect()[0].condition_occurrence_id
     assert cid == stored["ids_condition"].where(F.col("CONDITIONID") == "C1").collect()[0].omop_id
+
+
+def test_crosswalks_with_a_repeated_id_are_never_read(spark, delivery, tmp_path):
+    repeated = spark.createDataFrame([("ARB", "007", 1), ("ARB", "7", 1)], "partner string, PATID string, person_id long")
+    conv = Conversion(spark, delivery.sources, RUN_TS, stored={"ids_person": repeated})
+    with pytest.raises(jobs.DuplicateIdError):
+        jobs.build_crosswalks(conv, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        jobs.stored_mappings(spark, str(tmp_path))
+
+
+def test_the_last_finished_run_is_read(spark, tmp_path):
+    first, second, _ = (new_run(str(tmp_path)) for _ in range(3))
+    finish_run(spark, str(tmp_path), first)
+    finish_run(spark, str(tmp_path), second)
+    assert latest_run(spark, str(tmp_path)) == second
+
+
+def test_stored_crosswalk_grows_by_new_keys_only(spark, tmp_path):
+    # Made-up patients; one has no id.
+    known = table(spark, "demographic", [{"PATID": p, "partner": "ARB"} for p in ("1", "2")])
+    delivery = table(spark, "demographic", [{"PATID": p, "partner": s} for p, s in
+                                            (("1", "ARB"), ("3", "ARB"), (None, "ARB"), ("1", "BLM"))])
+    path = str(tmp_path / "ids")
+    write_table(K.ids_person(known, DEFAULT_PARTNERS), path, ("partner",))
+    issued = {tuple(r) for r in spark.read.parquet(path).select("partner", "PATID", "person_id").collect()}
+    merged = [tuple(r) for r in jobs.upsert_crosswalk(spark, path, delivery, "PATID", "person_id").collect()]
+    assert issued < set(merged) and len(merged) == len({r[2] for r in merged}) == 5
+    again = jobs.upsert_crosswalk(spark, path, delivery, "PATID", "person_id").collect()
+    assert {tuple(r) for r in again} == set(merged) and len(again) == 5
