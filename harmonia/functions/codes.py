@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 NULL_FLAVORS = ("NI", "UN", "OT")
@@ -101,7 +101,8 @@ def pseudonym(secret: str, partner: Column | str, key: Column | str) -> Column:
     """One-way, partner-specific token (64 hex digits) that joins across tables; NULL stays NULL.
 
     HMAC-SHA256 keyed by the secret, over the partner and the key separated by a control
-    character, so the token cannot be recomputed or reversed without the secret.
+    character, so the token cannot be recomputed or reversed without the secret. The key is read
+    from a one-row table by subquery, since a literal would show in query plans and logs.
     """
     p, k = _c(partner), _c(key)
     msg = F.concat(p, F.lit("\u001f"), k)
@@ -112,8 +113,8 @@ def pseudonym(secret: str, partner: Column | str, key: Column | str) -> Column:
 
         raw = hashlib.sha256(raw).digest()
     raw = raw.ljust(block, b"\x00")
-    ipad = bytes(b ^ 0x36 for b in raw)
-    opad = bytes(b ^ 0x5C for b in raw)
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), F.encode(msg, "UTF-8")), 256))
-    outer = F.sha2(F.concat(F.lit(opad), inner), 256)
+    pads = SparkSession.active().createDataFrame(
+        [(bytes(b ^ 0x36 for b in raw), bytes(b ^ 0x5C for b in raw))], "inner_pad binary, outer_pad binary")
+    inner = F.unhex(F.sha2(F.concat(pads.select("inner_pad").scalar(), F.encode(msg, "UTF-8")), 256))
+    outer = F.sha2(F.concat(pads.select("outer_pad").scalar(), inner), 256)
     return F.when(k.isNotNull() & p.isNotNull(), outer)

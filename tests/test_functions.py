@@ -116,6 +116,18 @@ def test_composite_key_separates_parts_and_nulls(spark):
     assert len(set(keys)) == 4 and all(k is not None for k in keys)
 
 
+def test_pseudonym_is_a_keyed_hash_whose_key_no_plan_shows(spark):
+    import hashlib
+    import hmac
+
+    secret = "made-up key for this test"
+    df = spark.createDataFrame([("ARB", "7")], "p string, k string").select(codes.pseudonym(secret, "p", "k"))
+    assert df.first()[0] == hmac.new(secret.encode(), b"ARB\x1f7", hashlib.sha256).hexdigest()
+    plan = df._jdf.queryExecution().toString().lower()
+    pad = bytes(b ^ 0x36 for b in secret.encode())
+    assert pad.hex() not in plan and pad.decode().lower() not in plan and secret not in plan
+
+
 def test_pseudonym_laws(spark):
     df = spark.createDataFrame([("ARB", "007"), ("BLM", "007"), ("ARB", "7"), ("ARB", None)], "p string, k string")
     a = [r[0] for r in df.select(codes.pseudonym("secret one", "p", "k")).collect()]
