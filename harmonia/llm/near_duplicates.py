@@ -8,8 +8,12 @@
 3. A bucket gives stars of candidate edges, each member to the bucket's least and greatest id, so
    candidates grow with a bucket's members, not with its pairs. Members linked to neither centre get
    two more, the ends of another order of the ids that differs from band to band.
-4.Candidates are confirmed on their full shingle sets, and connected components of the confirmed
+4. Candidates are confirmed on their full shingle sets, and connected components of the confirmed
    links give each document its group.
+5. Buckets that still hold several groups, such as texts filled in from one template, are searched
+   exactly: their texts' shingles are put in order, rarest first, and two texts are compared if they
+   share one early enough for the shingles from there on to reach the similarity. Shingles of the
+   template come last and too late, so they make no candidates.
 
 Texts with equal shingle sets are linked by the set's digest and go on as one representative.
 """
@@ -20,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from harmonia.llm.tables import stored, with_extremes
 from harmonia.llm.words import fold, hash_words, mix, shingle, text_slices
@@ -142,6 +146,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     more = confirmed(_spokes(apart, F.col("low").bitwiseXOR(F.col("band")), F.col("high").bitwiseXOR(F.col("band"))),
                      sets, percent)
     groups = connected_components(links.union(more))
+    missed = stored(confirmed(_crowded_pairs(buckets, groups, sets, percent), sets, percent), "links")
+    if not missed.isEmpty():
+        groups = connected_components(missed.union(groups.where("id != component_id").select("component_id", "id")))
     named = distinct.join(groups, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return (prints.select("id", "n_shingles", "digest").join(named, "digest", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
@@ -154,6 +161,35 @@ def _spokes(buckets: DataFrame, *centres: Column) -> DataFrame:
     return buckets.select(F.explode(F.array(*centres)).alias("a"), F.col("id").alias("b"))
 
 
+def _crowded_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between groups that share a bucket; no pair that is similar enough is missing.
+
+    Counted from its end, the rarest shingle that two texts share has at least as many shingles left
+    in either text as they have in common. So it limits how long the other text can be (``longest``).
+    """
+    members = (buckets.select("id", "band").join(groups, "id", "left")
+               .select("id", "band", F.coalesce("component_id", "id").alias("component")))
+    mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    crowd = stored(members.join(mixed.select("band"), "band", "left_semi").select("id", "component").distinct(), "crowd")
+    sizes = crowd.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    held = crowd.join(sizes, "component").join(sets, "id").select(
+        "id", "component", "size", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    from_end = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("shingle"))
+    early = stored(held.join(shared, "shingle").withColumn("left", F.row_number().over(from_end))
+                   .withColumn("longest", F.expr(f"left * {100 + percent} div {percent} - n"))
+                   .where(100 * F.col("longest") >= percent * F.col("n"))
+                   .select("shingle", "id", "component", "size", "n", "longest"), "early-shingles")
+    # Two texts of one group need no comparison, so each pair has a text outside the shingle's largest group.
+    most = (early.groupBy("shingle").agg(F.min("n").alias("shortest"), F.max(F.struct("size", "component")).alias("main"),
+                                         F.min("component").alias("x"), F.max("component").alias("y"))
+            .where("x < y").select("shingle", "shortest", F.col("main.component").alias("main")))
+    rows = early.join(most, "shingle").where("longest >= shortest")
+    left, right = rows.where("component != main").alias("l"), rows.alias("r")
+    fits = F.expr("l.shingle = r.shingle and l.component != r.component and l.n <= r.longest and r.n <= l.longest")
+    return left.join(right, fits).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b), a < b, whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))

@@ -56,6 +56,23 @@ def test_near_duplicates_equal_brute_force(docs):
     assert [(r["component_id"], r["kept"]) for r in got if r["doc_id"] is None] == [(None, True)]
 
 
+def test_near_duplicates_from_one_template_equal_brute_force(spark):
+    rng, template = random.Random(4), [f"form{i}" for i in range(200)]
+    rows, sets = [], []
+    for i in range(600):  # texts 2k and 2k + 1 share five words more and are 0.83 alike, others 0.79 or less
+        own = [f"both{i // 2}x{j}" for j in range(5)] + [f"own{i}x{j}" for j in range(21 + (i % 40 == 0))]
+        sets.append(set(template + own))
+        rows.append((i, " ".join(rng.sample(sorted(sets[i]), len(sets[i])))))
+    want = list(range(600))
+    for a in range(600):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                want = [want[b] if x == want[a] else x for x in want]
+    assert len(set(want)) == 300
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(want))
+
+
 def test_text_statistics_equal_brute_force(docs):
     got = quality_rules.with_text_statistics(docs.drop("kept")).collect()
     assert len(got) == docs.count()
