@@ -1,6 +1,7 @@
 """Find benchmark items that leaked into documents.
 
-An item is compared with windows of its own length in words. Item and window are SimHash
+An item is compared with windows of its own length in words, and with the whole text if that is
+shorter, as when a document is an item without its last words. Item and window are SimHash
 fingerprints of their weighted five-word shingles. Fingerprints are cut into eight blocks of eight
 bits; if two fingerprints differ in at most 15 bits, at least one block differs in at most one bit,
 so looking each block up with its one-bit neighbours finds every item within that radius. Found
@@ -119,7 +120,7 @@ class Benchmark:
                 wanted[length].append(at)
         best: dict[int, tuple[int, int, int, float]] = {}
         for length, shared in wanted.items():
-            size, items = length - SHINGLE_WORDS + 1, self.by_length[length]
+            size, items = min(length - SHINGLE_WORDS + 1, len(hashes)), self.by_length[length]
             for low, high in _stretches(np.array(shared), size, len(hashes)):
                 part = hashes[low:high]
                 sums = np.concatenate([np.zeros((1, 64)), np.cumsum(bit_votes(part, self.weigh(part)), axis=0, dtype=np.float64)])
@@ -127,7 +128,7 @@ class Benchmark:
                 for window, item in zip(*(x.tolist() for x in items.within_radius(prints))):
                     alike = self.similarity(part[window: window + size], items.shingles[item])
                     if alike >= least and alike > best.get(items.ids[item], (0, 0, 0, 0.0))[3]:
-                        best[items.ids[item]] = (items.ids[item], low + window, length, alike)
+                        best[items.ids[item]] = (items.ids[item], low + window, size + SHINGLE_WORDS - 1, alike)
         return list(best.values())
 
 

@@ -119,6 +119,15 @@ def test_leaks_equal_text_search(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_item_without_its_last_words_is_found(spark):
+    words = [f"word{i}" for i in range(59)]  # 50 of them hold 46 of the 55 shingles
+    texts = [(1, " ".join(words[:50])), (2, " ".join(words[:40])), (3, " ".join(words[9:])), (4, " ".join(words[:4]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in found} == {(1, 7, 0, 50), (3, 7, 0, 50)}
+    assert all(r["similarity"] == pytest.approx(46 / 55) for r in found)
+
+
 def test_block_index_finds_all_within_radius():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 256, (60, 8), dtype=np.uint8)
