@@ -1,16 +1,21 @@
 """Judge URLs by rules, and the rest by two character models learned from judged URLs.
 
-Each model is a variable-order Markov model: the chance of a character after the two before it
-falls back to one and to none, weighted by how often and how variedly the longer context was seen
-(Witten-Bell smoothing). A URL's score is the mean difference of its characters' log-likelihoods
-under the accepted and the rejected model. The cutoff is calibrated on judged URLs held out from
-training. Characters are mapped to 40 symbols, so a model is a table of 64,000 numbers at any size
-of corpus. Native Spark expressions only.
+Each model is a variable-order Markov model: the chance of a character after the five before it
+falls back to four, three and so on to none, weighted by how often and how variedly the longer
+context was seen (Witten-Bell smoothing). A URL's score is the mean difference of its characters'
+log-likelihoods under the accepted and the rejected model. The cutoff is calibrated on judged URLs
+held out from training.
+
+The models are one table with a row for each run of up to six characters seen in training, so they
+grow with the corpus. A run's weight holds what it adds to the score, also as the context of the next
+character; a URL's score is the sum over its runs. Native Spark expressions only.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -18,7 +23,12 @@ from harmonia.llm.tables import stored
 
 #: Start, letters, "0" for any digit, punctuation, and "~" for all else; a symbol's code is its place.
 SYMBOLS = "^abcdefghijklmnopqrstuvwxyz0./-_?=&#%:+~"
+START, END = "^", "$"
+#: Symbols that can follow a context: the end of a URL can, its start cannot.
 N = len(SYMBOLS)
+#: Symbols in the longest run: a symbol and the five before it.
+LONGEST = 6
+UNIT = 1 << 32
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,48 +50,59 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(r"://([^/?#]*)"), UPPER, LOWER), part(r"://[^/?#]*([^?#]*)")
 
 
-def symbol_codes(url: Column) -> Column:
-    """Codes of a URL's symbols after its scheme, with two start symbols before them."""
+def symbols(url: Column) -> Column:
+    """A URL's symbols after its scheme, one character each, between a start and an end; empty for an empty URL."""
     bare = F.regexp_replace(F.translate(F.regexp_replace(F.coalesce(url, F.lit("")), r"^.*?://", ""), UPPER, LOWER), "[0-9]", "0")
     known = F.regexp_replace(bare, r"[^a-z0./\-_?=&#%:+]", "~")
-    shown = F.translate(known, SYMBOLS, "".join(chr(48 + i) for i in range(N)))
-    return F.transform(F.split(F.concat(F.lit("00"), shown), ""), lambda c: F.ascii(c) - 48)
+    return F.when(known != "", F.concat(F.lit(START), known, F.lit(END))).otherwise("")
 
 
-def triples(codes: Column) -> Column:
-    """Each symbol with the two before it, as one number; none for an empty URL."""
-    return F.zip_with(F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: a * N + b),
-                      F.slice(codes, F.lit(3), F.size(codes)), lambda ab, c: ab * N + c)
+def _held_out(shown: Column) -> Column:
+    """True for a fifth of all URLs; those with equal symbols go together."""
+    codes = F.translate(F.regexp_replace(shown, r"[\^$]", ""), SYMBOLS, "".join(chr(48 + i) for i in range(N)))
+    return F.pmod(F.xxhash64(F.transform(F.split(F.concat(F.lit("00"), codes), ""), lambda c: F.ascii(c) - 48)), F.lit(5)) == 0
 
 
-def _smoothed(counts: DataFrame) -> DataFrame:
-    """(triple, gain) for all triples: log-likelihood under the accepted less that under the rejected model."""
+def runs(shown: Column) -> Column:
+    """All runs of one to ``LONGEST`` symbols."""
+    ending_at = lambda i: F.transform(F.sequence(F.lit(1), F.least(i, F.lit(LONGEST))), lambda k: shown.substr(i - k + 1, k))
+    return F.when(shown != "", F.flatten(F.transform(F.sequence(F.lit(1), F.length(shown)), ending_at)))
+
+
+def _weights(counts: DataFrame) -> tuple[DataFrame, float]:
+    """(run, weight) for all runs seen in training, and what each symbol of a URL adds besides.
+
+    Weights are whole numbers of 1 / ``UNIT``, so their sums do not depend on the order of rows.
+    """
     sides = ("good", "bad")
-    rows = counts.selectExpr("triple", f"triple div {N} ab", f"triple % {N * N} bc", f"triple div {N} % {N} b", f"triple % {N} c", *sides)
-
-    def context(key: str, follower: str) -> DataFrame:
-        pairs = rows.groupBy(key, follower).agg(*[F.sum(s).alias(s) for s in sides])
-        return pairs.groupBy(key).agg(*[F.sum(s).alias(f"{key}_{s}") for s in sides],
-                                      *[F.sum((F.col(s) > 0).cast("int")).alias(f"{key}_{s}_kinds") for s in sides])
-
-    def seen(key: str) -> DataFrame:
-        return rows.groupBy(key).agg(*[F.sum(s).alias(f"seen_{key}_{s}") for s in sides])
-
-    totals = rows.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in sides]).first()
-    grid = counts.sparkSession.range(N ** 3).selectExpr(
-        "id triple", f"id div {N} ab", f"id % {N * N} bc", f"id div {N} % {N} b", f"id % {N} c")
-    for table, key in ((context("ab", "c"), "ab"), (context("b", "c"), "b"), (seen("triple"), "triple"), (seen("bc"), "bc"), (seen("c"), "c")):
-        grid = grid.join(table, key, "left")
-    gain = F.lit(0.0)
-    for side, sign in (("good", 1), ("bad", -1)):
-        value = lambda name: F.coalesce(F.col(name), F.lit(0))
-        likely = (value(f"seen_c_{side}") + 1.0) / (totals[side] + N)
-        for context_key, key in (("b", "bc"), ("ab", "triple")):
-            kinds = value(f"{context_key}_{side}_kinds")
-            whole = value(f"{context_key}_{side}") + kinds
-            likely = F.when(whole > 0, (value(f"seen_{key}_{side}") + kinds * likely) / whole).otherwise(likely)
-        gain = gain + sign * F.log(likely)
-    return grid.select("triple", gain.alias("gain"))
+    ratio = lambda name: F.log(F.col(f"{name}_good")) - F.log(F.col(f"{name}_bad"))
+    sized = counts.withColumn("size", F.length("run"))
+    singles = sized.where((F.col("size") == 1) & (F.col("run") != START))
+    totals = singles.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in sides]).first()
+    base = math.log((totals["bad"] + N) / (totals["good"] + N))
+
+    before = sized.where("size > 1").groupBy(F.expr("left(run, size - 1)").alias("context")).agg(
+        *[F.sum(s).alias(f"n_{s}") for s in sides], *[F.sum((F.col(s) > 0).cast("int")).alias(f"kinds_{s}") for s in sides])
+    for s in sides:  # the share left to the shorter context
+        before = before.withColumn(f"rest_{s}", F.when(F.col(f"n_{s}") > 0, F.col(f"kinds_{s}") / (F.col(f"n_{s}") + F.col(f"kinds_{s}"))).otherwise(1.0))
+    contexts = stored(before.withColumn("back", ratio("rest")), "url-contexts")
+
+    level = stored(singles.select("run", *[((F.col(s) + 1.0) / (totals[s] + N)).alias(f"p_{s}") for s in sides])
+                   .withColumn("own", ratio("p") - base), "url-runs")
+    levels = [level, counts.where(F.col("run") == START).select("run", F.lit(1.0), F.lit(1.0), F.lit(0.0))]
+    for size in range(2, LONGEST + 1):
+        shorter = level.select(F.col("run").alias("end"), *[F.col(f"p_{s}").alias(f"short_{s}") for s in sides])
+        joined = (sized.where(F.col("size") == size).withColumns({"context": F.expr("left(run, size - 1)"), "end": F.expr("right(run, size - 1)")})
+                  .join(shorter, "end").join(contexts, "context"))
+        likely = [(F.when(F.col(f"n_{s}") > 0, F.col(s) / (F.col(f"n_{s}") + F.col(f"kinds_{s}"))).otherwise(0.0)
+                   + F.col(f"rest_{s}") * F.col(f"short_{s}")).alias(f"p_{s}") for s in sides]
+        level = stored(joined.select("run", *likely, "back", ratio("short").alias("short"))
+                       .select("run", "p_good", "p_bad", (ratio("p") - F.col("short") - F.col("back")).alias("own")), "url-runs")
+        levels.append(level)
+    weight = F.round((F.col("own") + F.coalesce("back", F.lit(0.0))) * UNIT).cast("long")
+    weights = (reduce(DataFrame.union, levels).select("run", "own")
+               .join(contexts.select(F.col("context").alias("run"), "back"), "run", "left").select("run", weight.alias("weight")))
+    return stored(weights, "url-model"), base
 
 
 def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
@@ -96,17 +117,18 @@ def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     host, path = host_and_path(F.col(url_col))
     longest = sorted(rules, key=lambda r: -len(r.host + r.path))
     chosen = lambda value: F.coalesce(*[F.when(r.fits(F.col("host"), F.col("path")), value(r)) for r in longest], F.lit(None).cast("string"))
-    rows = stored(urls.select(id_col, host.alias("host"), path.alias("path"), symbol_codes(F.col(url_col)).alias("codes"))
-                  .withColumns({"rule": chosen(lambda r: r.host + r.path), "ruled": chosen(lambda r: r.verdict)}), "urls")
-    rows = rows.withColumn("triples", F.filter(triples(F.col("codes")), lambda t: t.isNotNull()))
-    held_out = F.pmod(F.xxhash64("codes"), F.lit(5)) == 0
-    counts = stored(rows.where(F.col("ruled").isNotNull() & ~held_out).select("ruled", F.explode("triples").alias("triple"))
-                    .groupBy("triple").agg(F.sum((F.col("ruled") == "allow").cast("long")).alias("good"),
-                                           F.sum((F.col("ruled") == "block").cast("long")).alias("bad")), "url-triples")
-    model = stored(_smoothed(counts), "url-model")
-    gains = model.agg(F.transform(F.array_sort(F.collect_list(F.struct("triple", "gain"))), lambda x: x["gain"]).alias("gains")).scalar()
-    total = F.aggregate("triples", F.lit(0.0), lambda s, t: s + F.get(F.col("gains"), t.cast("int")))
-    scored = rows.withColumn("gains", gains).withColumn("score", F.when(F.size("triples") > 0, total / F.size("triples")))
+    rows = stored(urls.select(id_col, host.alias("host"), path.alias("path"), symbols(F.col(url_col)).alias("symbols"))
+                  .withColumns({"rule": chosen(lambda r: r.host + r.path), "ruled": chosen(lambda r: r.verdict),
+                                "row": F.monotonically_increasing_id()}), "urls")
+    held_out = _held_out(F.col("symbols"))
+    counts = stored(rows.where(F.col("ruled").isNotNull() & ~held_out).select("ruled", F.explode(runs(F.col("symbols"))).alias("run"))
+                    .groupBy("run").agg(F.sum((F.col("ruled") == "allow").cast("long")).alias("good"),
+                                        F.sum((F.col("ruled") == "block").cast("long")).alias("bad")), "url-counts")
+    weights, base = _weights(counts)
+    sums = (rows.select("row", F.explode(runs(F.col("symbols"))).alias("run")).join(weights, "run")
+            .groupBy("row").agg(F.sum("weight").alias("total")))
+    mean = F.coalesce("total", F.lit(0)) / UNIT / (F.length("symbols") - 1) + base
+    scored = stored(rows.join(sums, "row", "left").withColumn("score", F.when(F.col("symbols") != "", mean)), "url-scores")
     cutoff = (scored.where(held_out & (F.col("ruled") == "allow"))
               .agg(F.percentile_approx("score", max_false_rejection, 10_000).alias("cutoff")).scalar())
     blocked = F.coalesce(F.col("score") < F.least(cutoff, F.lit(0.0)), F.lit(False))

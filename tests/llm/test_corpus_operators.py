@@ -228,6 +228,42 @@ def test_url_rules_and_learned_verdicts(spark):
         ("", "", None), ("", "", None), ("host.net", "", None), ("evilnet", "/", None)]
 
 
+def test_urls_that_differ_in_long_runs_only_are_told_apart(spark):
+    rng, kinds = random.Random(6), {"a": ["xmnoy", "zmnow"], "b": ["xmnow", "zmnoy"]}  # equal runs of three
+    urls = [f"http://{h}.org/" + "-".join(rng.choice(kinds[h]) for _ in range(10)) for h in "ab" for _ in range(300)]
+    urls += ["http://c.org/" + "-".join(kinds[h] * 5) for h in "ab"]
+    rules = [url_model.Rule("allow", "a.org", "/"), url_model.Rule("block", "b.org", "/")]
+    got = {r["page_id"]: r for r in url_model.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert (got[600]["verdict"], got[601]["verdict"]) == ("allow", "block") and got[600]["score"] > 0.1 > -0.1 > got[601]["score"]
+
+
+def test_url_score_equals_direct_likelihoods(spark):
+    rng = random.Random(7)
+    urls = [f"http://{h}.org/" + "".join(rng.choice("mno") for _ in range(rng.randrange(9))) for h in "ab" for _ in range(40)] + ["x://c.org/mnq"]
+    rules = [url_model.Rule("allow", "a.org", "/"), url_model.Rule("block", "b.org", "/")]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    shown = table.select("page_id", url_model.symbols(F.col("url")).alias("s")).withColumn("held", url_model._held_out(F.col("s"))).collect()
+    seen = {"a": defaultdict(lambda: defaultdict(int)), "b": defaultdict(lambda: defaultdict(int))}
+    for r in shown:
+        if r["s"][1] in seen and not r["held"]:
+            for i in range(1, len(r["s"])):
+                for k in range(min(i, 5) + 1):
+                    seen[r["s"][1]][r["s"][i - k: i]][r["s"][i]] += 1
+
+    def likely(side, context, symbol):
+        after = seen[side][context]
+        if not context:
+            return (after[symbol] + 1) / (sum(after.values()) + url_model.N)
+        kinds, n, shorter = sum(c > 0 for c in after.values()), sum(after.values()), likely(side, context[1:], symbol)
+        return (after[symbol] + kinds * shorter) / (n + kinds) if n else shorter
+
+    got = {r["page_id"]: r["score"] for r in url_model.judge(table, rules).collect()}
+    for r in shown:
+        s = r["s"]
+        gains = [math.log(likely("a", s[max(0, i - 5): i], s[i]) / likely("b", s[max(0, i - 5): i], s[i])) for i in range(1, len(s))]
+        assert got[r["page_id"]] == pytest.approx(sum(gains) / len(gains), abs=1e-6)
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "same " * 40
     rows = [(1, "http://a/\r\nX: y", page), (2, None, page), (3, "http://c", None), (4, "http://d", "tiny"), (5, "http://e", "tiny"),
