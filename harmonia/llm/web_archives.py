@@ -124,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     large = rows.where((F.octet_length("payload") >= least_revisit) & F.col("id").isNotNull()).select("id", "digest")
-    revisits = with_extremes(large, "digest", "id").where("id != least").select("id", F.col("least").alias("refers_to")).distinct()
+    revisits = with_extremes(large, "digest", "id").where("id != least").select("id", "digest", F.col("least").alias("refers_to")).distinct()
     typed = [pa.int64(), pa.string(), pa.string(), *[pa.int64()] * 5]
     names = [field.split()[0] for field in INDEX.split(", ")]
 
@@ -152,7 +152,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
     files, name = pafs.FileSystem.from_uri(folder)
     files.create_dir(name, recursive=True)
-    return stored(rows.join(revisits, "id", "left").select("id", "url", "payload", "digest", "refers_to").mapInArrow(run, INDEX), "archive-index")
+    return stored(rows.join(revisits, ["id", "digest"], "left").select("id", "url", "payload", "digest", "refers_to").mapInArrow(run, INDEX), "archive-index")
 
 
 def read_archives(index: DataFrame) -> DataFrame:

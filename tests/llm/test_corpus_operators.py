@@ -280,3 +280,11 @@ def test_archives_round_trip(spark):
     for path, in index.select("archive").distinct().collect():
         frames = {(r["frame_offset"], r["frame_bytes"]) for r in index.where(F.col("archive") == path).collect()}
         assert {(at, packed) for at, packed, _ in web_archives.seek_table(path)} == frames
+
+
+def test_page_with_a_revisits_id_keeps_its_own_payload(spark):
+    rows = [(1, "http://a", "same " * 40), (2, "http://b", "same " * 40), (2, "http://c", "other " * 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    index = web_archives.write_archives(pages, run_dir(spark, "test-archives"), "2024-01-01T00:00:00Z")
+    got = {r["url"]: (r["record_type"], r["payload"]) for r in web_archives.read_archives(index).collect()}
+    assert got == {"http://a": ("response", b"same " * 40), "http://b": ("revisit", None), "http://c": ("response", b"other " * 40)}
