@@ -9,7 +9,8 @@ pairs are confirmed by the exact weighted similarity of their shingles.
 
 Only windows that share a shingle with an item are fingerprinted: no other window can have any
 similarity with it. The items are broadcast in parts of bounded size, one pass over the documents
-for each part.
+for each part. How many items share a shingle, and so its weight, is counted over all of them first;
+the counts go into a table of fixed size, so the parts do not change what is found.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SHINGLE_WORDS = 5
 RADIUS = 15
 BLOCKS = 8
 SIEVE_BITS = 22
+#: Shingles whose hashes agree in this many bits share a weight, that of the one in most items.
+WEIGHT_BITS = 20
 #: Items broadcast at once; their characters are bounded too.
 MAX_ITEMS, MAX_CHARS = 20_000, 64 << 20
 _NEAR = np.array([0, *(1 << b for b in range(8))], np.uint8)
@@ -70,10 +73,46 @@ class Items:
         return window[near], item[near]
 
 
+@dataclass
+class Weights:
+    """Shingles that many items share weigh less; one that no other item has weighs most."""
+
+    items: int
+    known: np.ndarray  # sorted leading bits of the shared shingles
+    counts: np.ndarray  # items that hold them
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        rare = np.full(len(hashes), np.log1p(self.items))
+        if not len(self.known):
+            return rare
+        bits = hashes >> np.uint64(64 - WEIGHT_BITS)
+        at = np.minimum(np.searchsorted(self.known, bits), len(self.known) - 1)
+        return np.where(self.known[at] == bits, np.log1p(self.items / self.counts[at]), rare)
+
+
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, bounds in text_slices(batch.column(0)):
+            words, firsts = hash_words(data, bounds, LETTERS)
+            hashes, starts = shingle(words, firsts, SHINGLE_WORDS)
+            sets = [np.unique(hashes[starts[i]: starts[i + 1]]).view(np.int64) for i in range(end - row)
+                    if firsts[i + 1] - firsts[i] >= SHINGLE_WORDS]
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int64()))], ["hashes"])
+
+
+def shingle_weights(items: DataFrame) -> Weights:
+    """Weights from the counts over all ``items``; at most 2^20 counts come to the driver."""
+    sets = items.select("text").mapInArrow(_item_shingles, "hashes array<long>")
+    shared = (sets.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1")
+              .groupBy(F.shiftrightunsigned("hash", 64 - WEIGHT_BITS).alias("bits")).agg(F.max("count").alias("count"))
+              .orderBy("bits").toArrow())
+    return Weights(sets.count(), shared["bits"].to_numpy().astype(np.uint64), shared["count"].to_numpy())
+
+
 class Benchmark:
-    """Items by length, the weight of each of their shingles, and which lengths a shingle occurs in."""
+    """Items by length, and which lengths each of their shingles occurs in."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], weigh: Weights) -> None:
         texts = pa.array([text for _, text in items], pa.string())
         found = []
         for row, end, data, bounds in text_slices(texts):
@@ -82,12 +121,10 @@ class Benchmark:
             for i in range(end - row):
                 if firsts[i + 1] - firsts[i] >= SHINGLE_WORDS:
                     found.append((items[row + i][0], int(firsts[i + 1] - firsts[i]), hashes[starts[i]: starts[i + 1]]))
-        every = [np.unique(h) for _, _, h in found]
-        self.known, counts = np.unique(np.concatenate(every) if every else np.empty(0, np.uint64), return_counts=True)
-        self.rare = float(np.log1p(len(found)))
-        self.weights = np.log1p(len(found) / counts)
+        self.weigh = weigh
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self.sieve[self.known >> np.uint64(64 - SIEVE_BITS)] = True
+        for _, _, hashes in found:
+            self.sieve[hashes >> np.uint64(64 - SIEVE_BITS)] = True
         by_length, lengths = defaultdict(list), defaultdict(set)
         for item, length, hashes in found:
             by_length[length].append((item, hashes))
@@ -97,13 +134,6 @@ class Benchmark:
         self.by_length = {n: Items([i for i, _ in rows], [h for _, h in rows], np.concatenate(
             [np.packbits(bit_votes(h, self.weigh(h)).sum(axis=0) > 0)[None] for _, h in rows])) for n, rows in by_length.items()}
 
-    def weigh(self, hashes: np.ndarray) -> np.ndarray:
-        """Shingles that many items share weigh less; one that no item has weighs most."""
-        if not len(self.known):
-            return np.full(len(hashes), self.rare)
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.weights[at], self.rare)
-
     def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         """Weighted Jaccard similarity of two multisets of shingles."""
         kinds, where = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -147,20 +177,21 @@ def _stretches(shared: np.ndarray, size: int, n: int, longest: int = 1 << 14) ->
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
+               text_col: str = "text", max_items: int = MAX_ITEMS) -> DataFrame:
     """(``id_col``, item_id, first_word, n_words, similarity): each item found in each document.
 
     Words are runs of letters and digits, A-Z lower-cased. An item with fewer than five words is
     too short to tell a leak from ordinary text and is never found, nor is a NULL one. A document
-    without text leaks nothing. Repeated rows are reported for each row.
+    without text leaks nothing. Repeated rows are reported for each row. At most about ``max_items``
+    items are broadcast at once.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = items.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()
-    parts = max(1, -(-size["n"] // (MAX_ITEMS // 2)), -(-size["chars"] // (MAX_CHARS // 2)))
-    found = []
+    parts = max(1, -(-2 * size["n"] // max_items), -(-size["chars"] // (MAX_CHARS // 2)))
+    weigh, found = shingle_weights(items), []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        held = Benchmark([(r["item_id"], r["text"]) for r in rows])
+        held = Benchmark([(r["item_id"], r["text"]) for r in rows], weigh)
 
         def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             for batch in batches:

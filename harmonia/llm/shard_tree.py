@@ -16,7 +16,11 @@ Tree = dict[int, dict[int, dict[int, float]]]
 
 
 def even_tree(shards: int, per_rack: int = 4, racks: int = 3) -> Tree:
-    """Shards 0 to ``shards`` - 1 of equal weight, filling one rack and region after the other."""
+    """Shards 0 to ``shards`` - 1 of equal weight, filling one rack and region after the other.
+
+    One more shard takes rows only into itself if it opens a new region, as each 12th does by
+    default. Otherwise its region gains weight and its neighbours there get new rows too.
+    """
     tree: Tree = {}
     for shard in range(shards):
         rack = shard // per_rack
@@ -54,7 +58,7 @@ def with_shards(rows: DataFrame, tree: Tree, id_col: str = "doc_id", spread: int
     """Add ``shard`` and ``slot``, a number from 0 without gaps within the shard.
 
     ``rows`` is read twice: pass a stored table of few columns. Rows that repeat an id share its
-    shard and have slots of their own.
+    shard and have slots of their own. Columns of these two names are replaced.
     """
     return with_positions(rows.withColumn("shard", shard_of(F.col(id_col), tree)), ["shard"],
                           F.pmod(F.xxhash64(F.lit("slot"), F.col(id_col)), F.lit(spread)), [F.col(id_col)], "slot")
