@@ -69,8 +69,9 @@ def runs(shown: Column) -> Column:
     return F.when(shown != "", F.flatten(F.transform(F.sequence(F.lit(1), F.length(shown)), ending_at)))
 
 
-def _weights(counts: DataFrame) -> tuple[DataFrame, float]:
-    """(run, weight) for all runs seen in training, and what each symbol of a URL adds besides.
+def _weights(counts: DataFrame) -> tuple[DataFrame, float, bool]:
+    """(run, weight) for all runs seen in training, what each symbol of a URL adds besides, and
+    whether both models have seen any URL.
 
     Weights are whole numbers of 1 / ``UNIT``, so their sums do not depend on the order of rows.
     """
@@ -102,7 +103,7 @@ def _weights(counts: DataFrame) -> tuple[DataFrame, float]:
     weight = F.round((F.col("own") + F.coalesce("back", F.lit(0.0))) * UNIT).cast("long")
     weights = (reduce(DataFrame.union, levels).select("run", "own")
                .join(contexts.select(F.col("context").alias("run"), "back"), "run", "left").select("run", weight.alias("weight")))
-    return stored(weights, "url-model"), base
+    return stored(weights, "url-model"), base, min(totals["good"], totals["bad"]) > 0
 
 
 def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
@@ -112,7 +113,7 @@ def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     The longest fitting rule decides. The URLs that rules allow and block train the two models, a
     fifth of them held out; the cutoff lets at most about ``max_false_rejection`` of the held-out
     allowed URLs be blocked. A URL without symbols has no score and is allowed, and so are all
-    others while the rules allow or block nothing to learn from.
+    others unless the rules both allow and block some URLs to learn from.
     """
     host, path = host_and_path(F.col(url_col))
     longest = sorted(rules, key=lambda r: -len(r.host + r.path))
@@ -124,12 +125,12 @@ def judge(urls: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     counts = stored(rows.where(F.col("ruled").isNotNull() & ~held_out).select("ruled", F.explode(runs(F.col("symbols"))).alias("run"))
                     .groupBy("run").agg(F.sum((F.col("ruled") == "allow").cast("long")).alias("good"),
                                         F.sum((F.col("ruled") == "block").cast("long")).alias("bad")), "url-counts")
-    weights, base = _weights(counts)
+    weights, base, learned = _weights(counts)
     sums = (rows.select("row", F.explode(runs(F.col("symbols"))).alias("run")).join(weights, "run")
             .groupBy("row").agg(F.sum("weight").alias("total")))
     mean = F.coalesce("total", F.lit(0)) / UNIT / (F.length("symbols") - 1) + base
     scored = stored(rows.join(sums, "row", "left").withColumn("score", F.when(F.col("symbols") != "", mean)), "url-scores")
     cutoff = (scored.where(held_out & (F.col("ruled") == "allow"))
               .agg(F.percentile_approx("score", max_false_rejection, 10_000).alias("cutoff")).scalar())
-    blocked = F.coalesce(F.col("score") < F.least(cutoff, F.lit(0.0)), F.lit(False))
+    blocked = F.coalesce((F.col("score") < 0) & (F.col("score") < cutoff), F.lit(False)) if learned else F.lit(False)
     return scored.select(id_col, "host", "path", "rule", F.coalesce("ruled", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "score")
