@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from harmonia.llm import (decontamination, factorization_machine, length_buckets, near_duplicates, perspectives, quality_rules,
+from harmonia.llm import (byte_bpe, decontamination, factorization_machine, length_buckets, near_duplicates, perspectives, quality_rules,
                           shard_tree, tokens, url_model, web_archives)
 from harmonia.llm.tables import stored
 from harmonia.plans.storage import run_dir
@@ -93,3 +93,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     index = web_archives.write_archives(_table(spark, root, "pages"), run_dir(spark, "archives"), now)
     return web_archives.read_archives(index).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded and decoded again, as the number of tokens and digests of ids and text."""
+    ids = byte_bpe.encode(_table(spark, root, "documents"), _tokenizer())
+    return byte_bpe.decode(ids, _tokenizer()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
