@@ -14,11 +14,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from harmonia.operators import drugs as D
+from harmonia.operators import eras as E
 from harmonia.operators import extracts as S
 from harmonia.operators import reports as R
-from harmonia.operators.routing import route_events
+from harmonia.operators import timelines as L
+from harmonia.operators.ancestors import concept_ancestor as _concept_ancestor
 from harmonia.operators.keys import append_extra_columns as _append_extra_columns
 from harmonia.plans.context import Conversion
+from harmonia.plans.storage import stored
 from harmonia.functions.dates import split_timestamp, standardize_mixed_date
 from harmonia.sources.tables import TableSet, combined_extracts
 
@@ -128,7 +132,7 @@ def append_extra_columns(spark, root):
 def standardize_result_dates(spark, root):
     """Lab result dates written in any declared layout, as proper dates."""
     return TableSet(spark, root)["lab_result_cm"].select(
-        "partner", "LAB_RESULT_CM_ID", "RESULT_DATE", standardize_mixed_date("RESULT_DATE").alias("result_date"))
+        "partner", "LAB_RESULT_CM_ID", "RESULT_DATE", standardize_mixed_date("RESULT_DATE").alias("standard_date"))
 
 
 def split_admit_timestamps(spark, root):
@@ -222,12 +226,15 @@ def visit_type_summary(spark, root):
 
 # Further extracts -----------------------------------------------------------------------
 def ids_further_sources(spark, root):
-    """One id for each record of the condition, medication and observation extracts."""
+    """One id for each record of the condition, medication and observation extracts, each stored as a crosswalk."""
+    from harmonia.plans import jobs
+    from harmonia.plans.storage import run_dir
     conv = full_conversion(spark, root)
     keys = {"condition": "CONDITIONID", "med_admin": "MEDADMINID", "dispensing": "DISPENSINGID",
             "immunization": "IMMUNIZATIONID", "obs_clin": "OBSCLINID", "obs_gen": "OBSGENID"}
+    crosswalks = jobs.store_crosswalks(conv, [f"ids_{name}" for name in keys], run_dir(spark, "further-crosswalks"))
     return reduce(DataFrame.unionByName, [
-        conv.crosswalk(f"ids_{name}").select(F.lit(name).alias("source_table"), "partner", F.col(key).alias("source_id"), "omop_id")
+        crosswalks[f"ids_{name}"].select(F.lit(name).alias("source_table"), "partner", F.col(key).alias("source_id"), "omop_id")
         for name, key in keys.items()])
 
 
@@ -241,10 +248,11 @@ def cdm_source(spark, root): return full_conversion(spark, root).cdm_source
 
 
 def route_further_events(spark, root):
-    """Reported conditions and observations in every domain that their code belongs to."""
-    conv = full_conversion(spark, root)
-    events = conv.events_condition.unionByName(conv.events_obs_clin).unionByName(conv.events_obs_gen)
-    return route_events(events, conv.routing_map).select(
+    """Reported conditions and observations in every domain that their code belongs to, stored per domain."""
+    from harmonia.plans import jobs
+    from harmonia.plans.storage import run_dir
+    routed = jobs.route_sources(full_conversion(spark, root), ("condition", "obs_clin", "obs_gen"), run_dir(spark, "further-events"))
+    return routed.select(
         F.col("domain").alias("domain_id"), "partner", "common_id", "person_id", F.col("routed_concept_id").alias("concept_id"),
         F.col("routed_source_concept_id").alias("source_concept_id"), "event_start_date", "event_end_date",
         "common_data_source_value", "pcornet_code_type", "value_as_number", "value_as_string", "value_as_concept_id",
@@ -258,3 +266,52 @@ def dispensing_supplementary(spark, root): return full_conversion(spark, root).s
 def med_admin_supplementary(spark, root): return full_conversion(spark, root).supplementary("med_admin_supplementary")
 def immunization_supplementary(spark, root): return full_conversion(spark, root).supplementary("immunization_supplementary")
 def death_supplementary(spark, root): return full_conversion(spark, root).supplementary("death_supplementary")
+
+
+# Eras and timelines -----------------------------------------------------------------------
+def condition_era(spark, root):
+    """Continuous spells of each patient's conditions."""
+    conv = conversion(spark, root)
+    occurrences = conv.routed_table("condition_occurrence").select(
+        "partner", "person_id", "condition_concept_id", "condition_occurrence_id", "condition_start_date", "condition_end_date")
+    return E.condition_era(stored(occurrences, "condition-occurrence"), conv.partners)
+
+
+def drug_era(spark, root):
+    """Continuous treatment spells of each patient, from all sources of drug exposures."""
+    conv = full_conversion(spark, root)
+    exposures = conv.drug_exposure.select("partner", "person_id", "drug_concept_id", "drug_exposure_id", "drug_exposure_start_date",
+                                          "drug_exposure_end_date", "days_supply", "mapped_from")
+    return E.drug_era(stored(exposures, "drug-exposure"), conv.partners)
+
+
+def dose_era(spark, root):
+    """Spans in which a patient takes a constant daily dose, from prescriptions."""
+    conv = conversion(spark, root)
+    doses = D.prescribed_doses(conv.src("prescribing"), conv.ids_person, conv.own_ids("ids_prescribing"), conv.standard_source("Drug"),
+                               conv.standard_map("Drug"))
+    return E.dose_era(doses, conv.partners)
+
+
+def record_timing_report(spark, root):
+    """Records dated before birth, after death or outside enrollment, per site and fact table."""
+    return L.record_timing_report(full_conversion(spark, root).sources)
+
+
+def visit_home_location(spark, root):
+    """Where each patient lived at the time of each visit."""
+    conv = conversion(spark, root)
+    visits = conv.visit_occurrence.select("partner", "visit_occurrence_id", "person_id", "visit_start_date")
+    return L.visit_home_location(stored(visits, "visits"), conv.src("lds_address_history"), conv.ids_person, conv.ids_location)
+
+
+def inpatient_stays(spark, root):
+    """Hospital stays, with readmissions within 30 days."""
+    conv = conversion(spark, root)
+    return L.inpatient_stays(conv.src("encounter"), conv.ids_person)
+
+
+def concept_ancestor(spark, root):
+    """The vocabulary's ancestor table."""
+    tables = TableSet(spark, root)
+    return _concept_ancestor(tables["concept"], tables["concept_relationship"])

@@ -9,6 +9,7 @@ Event dates that fail become 1900-01-01 and birth dates 1800-01-01. Times are ``
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ EVENT_SENTINEL = _dt.date(1900, 1, 1)
 BIRTH_SENTINEL = _dt.date(1800, 1, 1)
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?\z"
 
 
 def _c(column: Column | str) -> Column:
@@ -90,7 +91,7 @@ def split_birth_date(column: Column | str) -> dict[str, Column]:
 def split_timestamp(column: Column | str) -> dict[str, Column]:
     """Date and ``HH:MM:SS`` time of ``yyyy-M-d HH:MM:SS`` text; NULL when it is not exactly that."""
     c = _c(column)
-    pattern = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+    pattern = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
     date_text = F.regexp_extract(c, pattern, 1)
     time_text = F.regexp_extract(c, pattern, 2)
     d = parse_date(date_text)
@@ -106,9 +107,15 @@ def split_timestamp(column: Column | str) -> dict[str, Column]:
 MIXED_DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "yyyy-M-d H:mm:ss")
 
 
+def _layout_pattern(layout: str) -> str:
+    """What text in a date layout looks like: one letter stands for one or two digits, more for as many."""
+    digits = lambda m: "[0-9]{1,2}" if len(m[0]) == 1 else f"[0-9]{{{len(m[0])}}}"
+    return "^" + re.sub("y+|M+|d+|H+|m+|s+", digits, layout) + r"\z"
+
+
 def standardize_mixed_date(column: Column | str, formats: tuple[str, ...] = MIXED_DATE_FORMATS) -> Column:
     """The calendar date of text written in any declared layout; NULL when none fits."""
     c = F.trim(_c(column))
     blank = c.isNull() | (c == "") | (F.upper(c) == "NULL")
-    attempts = [F.to_date(F.try_to_timestamp(c, F.lit(fmt))) for fmt in formats]
+    attempts = [F.when(c.rlike(_layout_pattern(fmt)), F.to_date(F.try_to_timestamp(c, F.lit(fmt)))) for fmt in formats]
     return F.when(~blank, F.coalesce(*attempts))

@@ -12,13 +12,18 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harmonia.functions.codes import as_number, build_sig, collapse_null_flavors
-from harmonia.functions.dates import midnight_of, normalize_date, normalize_datetime
+from harmonia.functions.codes import as_number, build_sig, collapse_null_flavors, is_informative
+from harmonia.functions.dates import EVENT_SENTINEL, midnight_of, normalize_date, normalize_datetime
 from harmonia.functions.valuesets import recode
+from harmonia.operators.eras import last_covered_day
 from harmonia.operators.keys import OwnIds, resolve_optional, resolve_own, resolve_required
 from harmonia.schemas import TARGETS, conform
 
 
+#: Doses a day for the order frequencies that name a fixed number.
+DAILY_DOSES = {"01": 1, "05": 1, "06": 1, "10": 1, "02": 2, "03": 3, "04": 4}
+
+
 def _drug_concepts(df: DataFrame, code: Column, code_type: Column, drug_source: DataFrame,
                    drug_standard: DataFrame) -> DataFrame:
     df = df.withColumn("_code", code).withColumn("_code_type", code_type)
@@ -72,6 +77,28 @@ def drug_from_prescribing(prescribing: DataFrame, ids_person: DataFrame, ids_pre
     return _finish(df, values, run_ts, "PRESCRIBING")
 
 
+def prescribed_doses(prescribing: DataFrame, ids_person: DataFrame, ids_prescribing: OwnIds, drug_source: DataFrame,
+                     drug_standard: DataFrame) -> DataFrame:
+    """The daily dose of each prescription, its unit and the days it covers.
+
+    Orders without a standard drug, a known start, a dose above zero, a unit or a frequency with a
+    fixed number of doses a day are left out.
+    """
+    df = resolve_own(prescribing, ids_prescribing, ["PRESCRIBINGID"], "omop_id", "drug_exposure_id")
+    df = resolve_required(df, ids_person, "PATID", "PATID", "person_id", "person_id")
+    df = _drug_concepts(df, F.col("RXNORM_CUI"), F.lit("RX"), drug_source, drug_standard)
+    times = F.lit(None).cast("int")
+    for frequency, n in DAILY_DOSES.items():
+        times = F.when(F.col("RX_FREQUENCY") == frequency, n).otherwise(times)
+    start, dose = normalize_date("RX_START_DATE"), as_number("RX_DOSE_ORDERED")
+    usable = (F.col("drug_concept_id").isNotNull() & (start != F.lit(EVENT_SENTINEL)) & (dose > 0) & (dose < float("inf"))
+              & is_informative("RX_DOSE_ORDERED_UNIT") & times.isNotNull())
+    return df.where(usable).select(
+        "partner", "person_id", "drug_concept_id", F.col("RX_DOSE_ORDERED_UNIT").alias("unit_source_value"), "drug_exposure_id", start.alias("start"),
+        last_covered_day(start, normalize_date("RX_END_DATE"), as_number("RX_DAYS_SUPPLY"), F.lit(True)).alias("end"),
+        (dose * times).alias("daily_dose"))
+
+
 def drug_from_med_admin(med_admin: DataFrame, ids_person: DataFrame, ids_med_admin: OwnIds,
                         ids_visit: DataFrame, ids_provider: DataFrame, drug_source: DataFrame,
                         drug_standard: DataFrame, run_ts: _dt.datetime) -> DataFrame:

@@ -220,6 +220,9 @@ def death(death_rows: DataFrame, death_cause: DataFrame, ids_person: DataFrame,
     return conform(out, TARGETS["death"])
 
 
+CDM_REFERENCE = "https://ohdsi.github.io/CommonDataModel/cdm54"
+
+
 def cdm_source(harvest: DataFrame, vocabulary: DataFrame, run_ts: _dt.datetime,
                holder: str = "", description: str = "") -> DataFrame:
     """One row per HARVEST row, with the vocabulary version from its ``None`` row."""
@@ -231,6 +234,7 @@ def cdm_source(harvest: DataFrame, vocabulary: DataFrame, run_ts: _dt.datetime,
         F.col("DATAMARTID").alias("cdm_source_abbreviation"),
         F.lit(holder).alias("cdm_holder"),
         F.lit(description).alias("source_description"),
+        F.lit(CDM_REFERENCE).alias("cdm_etl_reference"),
         parse_date("REFRESH_ENCOUNTER_DATE").alias("source_release_date"),
         F.lit(run_ts.date()).alias("cdm_release_date"),
         F.lit("CDM v5.4.0").alias("cdm_version"),

@@ -179,7 +179,6 @@ def _events_observation(obs: DataFrame, prefix: str, sets: str, key: str, person
         "unit_source_value": F.col(f"{prefix}RESULT_UNIT"),
         "qualifier_concept_id": recode(f"{prefix}RESULT_MODIFIER", f"{sets}_result_modifier_qualifier"),
         "qualifier_source_value": F.col(f"{prefix}RESULT_MODIFIER"),
-        "value_source_value": F.col(f"{prefix}RESULT_NUM"),
         **_stamp(run_ts, mapped_from),
     }
     return _finish(df, values)

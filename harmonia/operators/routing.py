@@ -3,8 +3,8 @@
 All events are joined once to the routing map on (code, code type); the result carries a
 ``domain`` column, so the four target tables are filters of one routed set and one source
 table can feed several domains. The routing map derives from the vocabulary only, so it is
-small next to the events; it is broadcast when its row count is proven under a bound and
-joined by sort-merge (with adaptive skew handling for hot codes) otherwise.
+small next to the events; Spark picks the join method from its size, with adaptive skew
+handling for hot codes.
 """
 
 from __future__ import annotations

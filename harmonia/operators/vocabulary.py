@@ -65,21 +65,22 @@ def standard_concept_map(source_map: DataFrame, relationship: DataFrame, domain:
 def condition_standard_map(source_map: DataFrame, relationship: DataFrame) -> DataFrame:
     """Condition codes to their standard concept through each concept's latest edges.
 
-    Only the edges with the greatest start date per source concept count (ties kept). Source
-    concepts with no such edge are kept with a NULL target. One row per (code, code type,
-    target's invalid_reason) with the greatest target id compared as text.
+    Of a concept's ``Maps to`` edges only those with the greatest start date count (ties kept), whatever
+    their target, so a newer edge out of the domain hides an older one within it. A source concept
+    without edges, or whose edge leaves the domain, is kept with a NULL target. One row per (code, code
+    type, target's invalid_reason) with the greatest target id compared as text.
     """
     s = _domain(source_map, "Condition")
-    edges = _in_domain_edges(s, relationship)
-    latest = edges.withColumn(
-        "_rank", F.rank().over(Window.partitionBy("concept_id_1").orderBy(F.col("valid_start_date").desc())))
-    latest = latest.where(F.col("_rank") == 1).drop("_rank")
+    edges = relationship.where(F.col("relationship_id") == "Maps to").select(
+        F.col("concept_id_1").cast("int").alias("concept_id_1"), F.col("concept_id_2").cast("int").alias("concept_id_2"),
+        F.rank().over(Window.partitionBy("concept_id_1").orderBy(F.col("valid_start_date").desc())).alias("_rank"))
+    targets = s.select(F.col("source_concept_id").alias("concept_id_2"), F.col("source_concept_id").alias("_target"),
+                       F.col("invalid_reason").alias("target_invalid_reason")).distinct()
+    latest = edges.where("_rank = 1").join(targets, "concept_id_2", "left")
     joined = s.join(latest, s["source_concept_id"] == latest["concept_id_1"], "left")
-    grouped = joined.groupBy("concept_code", "code_type",
-                             F.col("target_invalid_reason").alias("invalid_reason")).agg(
-        F.max(F.col("concept_id_2").cast("string")).alias("_max_text"))
-    return grouped.select("concept_code", "code_type", "invalid_reason",
-                          F.col("_max_text").cast("int").alias("concept_id"))
+    grouped = joined.groupBy("concept_code", "code_type", F.col("target_invalid_reason").alias("invalid_reason")).agg(
+        F.max(F.col("_target").cast("string")).alias("_max_text"))
+    return grouped.select("concept_code", "code_type", "invalid_reason", F.col("_max_text").cast("int").alias("concept_id"))
 
 
 def standard_map_for(source_map: DataFrame, relationship: DataFrame, domain: str) -> DataFrame:

@@ -30,13 +30,12 @@ PROCEDURE_STANDARD_MAP_SQL = _standard("Procedure", "t.invalid_reason")
 
 CONDITION_STANDARD_MAP_SQL = f"""
 WITH s AS (SELECT * FROM ({SOURCE_CONCEPT_MAP_SQL}) WHERE domain_id = 'Condition'),
-e AS (SELECT r.concept_id_1, r.concept_id_2, r.valid_start_date, t.invalid_reason AS target_reason
-      FROM concept_relationship r JOIN s t ON t.source_concept_id = r.concept_id_2
-      WHERE r.relationship_id = 'Maps to'),
-latest AS (SELECT * FROM e WHERE valid_start_date =
-           (SELECT max(valid_start_date) FROM e e2 WHERE e2.concept_id_1 = e.concept_id_1))
+e AS (SELECT * FROM concept_relationship WHERE relationship_id = 'Maps to'),
+latest AS (SELECT e.concept_id_1, t.source_concept_id AS target, t.invalid_reason AS target_reason
+           FROM e LEFT JOIN s t ON t.source_concept_id = e.concept_id_2
+           WHERE e.valid_start_date = (SELECT max(valid_start_date) FROM e e2 WHERE e2.concept_id_1 = e.concept_id_1))
 SELECT s.concept_code, s.code_type, latest.target_reason AS invalid_reason,
-       CAST(max(CAST(latest.concept_id_2 AS VARCHAR)) AS INTEGER) AS concept_id
+       CAST(max(CAST(latest.target AS VARCHAR)) AS INTEGER) AS concept_id
 FROM s LEFT JOIN latest ON latest.concept_id_1 = s.source_concept_id
 GROUP BY s.concept_code, s.code_type, latest.target_reason
 """

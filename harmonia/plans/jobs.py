@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.operators.crosswalks import new_ids
+from harmonia.operators.routing import ROUTERS
 from harmonia.plans.context import CONCEPT_MAPS, CROSSWALKS, OPTIONAL_CROSSWALKS, Conversion
 from harmonia.plans.storage import exists, finish_run, latest_run, new_run, write_table
 from harmonia.registry import DEFAULT_PARTNERS
@@ -97,20 +98,44 @@ def check_unique_ids(crosswalks: Mapping[str, DataFrame]) -> None:
         raise DuplicateIdError(f"id {found[0]['id']} repeats in {found[0]['group']}")
 
 
+def store_crosswalks(conv: Conversion, names: Iterable[str], folder: str) -> dict[str, DataFrame]:
+    """Write each named crosswalk to ``folder`` and read it back; fail if an id repeats."""
+    for name in names:
+        write_table(conv.crosswalk(name), f"{folder}/{name}", ("partner",))
+    stored = {name: conv.spark.read.parquet(f"{folder}/{name}") for name in names}
+    check_unique_ids(stored)
+    return stored
+
+
+def route_sources(conv: Conversion, sources: Iterable[str], out_root: str) -> DataFrame:
+    """Stage the events of ``sources``, route them once, and store each domain's rows as its clinical table.
+
+    The tables go to a new run folder of ``out_root``, so a rerun adds no row twice. Returns the routed events.
+    """
+    spark, folder = conv.spark, new_run(out_root)
+    write_table(_union([getattr(conv, f"events_{s}") for s in sources]), f"{folder}/_common_events")
+    staged = Conversion(spark, conv.sources, conv.run_ts, conv.partners,
+                        {**conv.stored, "common_events": spark.read.parquet(f"{folder}/_common_events")})
+    write_table(staged.routed_events, f"{folder}/_routed_events", ("domain",))
+    routed = spark.read.parquet(f"{folder}/_routed_events")
+    for name, router in ROUTERS.items():
+        write_table(router(routed), f"{folder}/{name}", ("partner",))
+    finish_run(spark, out_root, folder)
+    return routed
+
+
 def build_crosswalks(conv: Conversion, out_root: str) -> DataFrame:
     """Build, store and check every id crosswalk and concept map, in a new run folder of ``out_root``.
 
     Returns (crosswalk, partner, n_ids) read back from the stored crosswalks."""
     spark, folder = conv.spark, new_run(out_root)
     crosswalks = conv.delivered_crosswalks()
-    for name in crosswalks + ("patient_location",):
-        write_table(conv.crosswalk(name), f"{folder}/{name}", ("partner",))
+    stored = store_crosswalks(conv, crosswalks, folder)
+    write_table(conv.patient_location, f"{folder}/patient_location", ("partner",))
     write_table(conv.address_locations, f"{folder}/address_locations", ("partner",))
     for name in CONCEPT_MAPS:
         write_table(conv.concept_map(name), f"{folder}/{name}")
     write_table(conv.routing_map, f"{folder}/routing_map")
-    stored = {name: spark.read.parquet(f"{folder}/{name}") for name in crosswalks}
-    check_unique_ids(stored)
     finish_run(spark, out_root, folder)
     return _union([df.groupBy("partner").agg(F.count(F.lit(1)).alias("n_ids"))
                    .select(F.lit(name).alias("crosswalk"), "partner", "n_ids") for name, df in stored.items()])

@@ -72,6 +72,14 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         df.limit(0).write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a step to a new folder of the shared folder and read it back: what follows, and lost
+    executors, start from the files."""
+    path = run_dir(df.sparkSession, label)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,6 +87,12 @@ def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(p))
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove one file that the calling job has just written."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its URI names (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

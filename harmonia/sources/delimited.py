@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harmonia.plans.storage import first_line, matching_paths
+from harmonia.plans.storage import first_line, matching_paths, remove_file
 
 CSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "inferSchema": "false", "mode": "FAILFAST",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -77,7 +77,15 @@ def chunk_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_chunked(df: DataFrame, path: str, max_rows: int, partition_by: Sequence[str] = ()) -> None:
-    """Write headed TSV files of at most ``max_rows`` data rows each, for downstream loaders."""
+    """Write headed TSV files of 1 to ``max_rows`` data rows each, for downstream loaders.
+
+    An empty table gives one file with only the header.
+    """
     if max_rows <= 0:
         raise ValueError("max_rows must be positive")
     write_delimited(df, path, partition_by, max_records_per_file=max_rows)
+    # Spark writes a file for the first partition even if that has no rows.
+    spark, files = df.sparkSession, matching_paths(df.sparkSession, f"{path}/part-*")
+    for first in [f for f in files if "/part-00000-" in f] if len(files) > 1 else []:
+        if spark.read.options(**READ_OPTIONS).option("multiLine", "true").csv(first).isEmpty():
+            remove_file(spark, first)
