@@ -30,6 +30,8 @@ PIECE = 1 << 16
 #: The tokenizer always splits between these characters and a space or line feed after them.
 CLEAN = re.compile("[0-9A-Za-z](?=[ \n])")
 _WINDOW = 8
+#: Texts decoded at once.
+_ROWS = 256
 
 
 class ByteBpe:
@@ -60,12 +62,12 @@ class ByteBpe:
         self._split = tiktoken.Encoding("split", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids that the tokenizers library gives. It encodes texts with rare characters itself,
         since libraries may split those differently."""
         if RARE.search(text):
-            return self.own.encode(text, add_special_tokens=False).ids
-        return self._split.encode(text, allowed_special="all")
+            return np.array(self.own.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._split.encode_to_numpy(text, allowed_special="all")
 
     def encode_unsplit(self, text: str) -> list[int]:
         """The ids of a text, or part of one, that the tokenizer does not split."""
@@ -135,6 +137,11 @@ class ByteBpe:
         return parts[0]
 
 
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+
+
 class _Lazy:
     """A codec that each task makes for itself when it first needs it."""
 
@@ -151,7 +158,7 @@ def _encoder(codec: _Lazy) -> Callable:
         for batch in batches:
             for row, end, data, bounds in text_slices(batch.column(1)):
                 ids = [codec().encode(data[bounds[i]: bounds[i + 1]].tobytes().decode()) for i in range(end - row)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(ids, pa.list_(pa.int32()))], ["id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), _lists(ids)], ["id", "ids"])
     return run
 
 
@@ -171,7 +178,7 @@ def _piece_encoder(codec: _Lazy) -> Callable:
         for batch in batches:
             for i in range(batch.num_rows):
                 encode = codec().encode_unsplit if batch.column(3)[i].as_py() else codec().encode
-                ids = pa.array([encode(batch.column(4)[i].as_py())], pa.list_(pa.int32()))
+                ids = _lists([np.array(encode(batch.column(4)[i].as_py()), np.uint32)])
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in range(4)), ids], ["row", "id", "number", "kind", "ids"])
     return run
 
@@ -182,8 +189,8 @@ def _joiner(codec: _Lazy) -> Callable:
         for kind, ids in zip(rows["kind"].to_pylist(), rows["ids"]):
             ids = ids.as_py()
             stretches.append([ids]) if kind < 2 else stretches[-1].append(ids)
-        joined = np.concatenate([np.array(codec().concatenate(parts), np.int32) for parts in stretches])
-        return pa.table({"id": rows["id"].slice(0, 1), "ids": pa.array([joined], pa.list_(pa.int32()))})
+        joined = _lists([np.concatenate([np.array(codec().concatenate(parts), np.uint32) for parts in stretches])])
+        return pa.table({"id": rows["id"].slice(0, 1), "ids": joined})
     return run
 
 
@@ -216,15 +223,16 @@ def decode(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = None
-        for batch in batches:
+        for whole in batches:
             texts = texts or pa.array([*codec().texts, b""], pa.large_binary())
-            lists = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
-            ids, ends = lists.flatten().fill_null(-1).to_numpy(), np.cumsum(np.append(0, lists.value_lengths().to_numpy()))
-            ids = np.where((ids < 0) | (ids >= len(texts)), len(texts) - 1, ids)
-            for row in range(batch.num_rows):
-                data = b"".join(texts.take(pa.array(ids[ends[row]: ends[row + 1]])).to_pylist())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, 1) for c in range(2)),
-                                                  pa.array([data.decode("utf-8", "replace")], pa.string())], ["id", "ids", "text"])
+            for row in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(row, _ROWS)
+                lists = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
+                ids, ends = lists.flatten().fill_null(-1).to_numpy(), np.cumsum(np.append(0, lists.value_lengths().to_numpy()))
+                spelled = texts.take(pa.array(np.where((ids < 0) | (ids >= len(texts)), len(texts) - 1, ids)))
+                at, data = np.frombuffer(spelled.buffers()[1], np.int64)[ends].tolist(), memoryview(spelled.buffers()[2] or b"")
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(
+                    [str(data[a:b], "utf-8", "replace") for a, b in zip(at, at[1:])], pa.string())], ["id", "ids", "text"])
 
     return (tokens.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
             .mapInArrow(run, f"id {kind}, ids array<int>, text string").withColumnRenamed("id", id_col))
