@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from harmonia.llm.tables import stored, with_extremes
+from harmonia.llm.tables import join_few, stored, with_extremes
 from harmonia.llm.words import fold, hash_words, mix, shingle, text_slices
 
 BINS, ROWS = 128, 4
@@ -143,8 +143,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = (buckets.join(ends.select(F.col("a").alias("least"), F.col("b").alias("id")), ["least", "id"], "left_anti")
              .join(ends.select(F.col("a").alias("most"), F.col("b").alias("id")), ["most", "id"], "left_anti")
              .where("id != least and id != most"))
-    more = confirmed(_spokes(apart, F.col("low").bitwiseXOR(F.col("band")), F.col("high").bitwiseXOR(F.col("band"))),
-                     sets, percent)
+    more = stored(confirmed(_spokes(apart, F.col("low").bitwiseXOR(F.col("band")), F.col("high").bitwiseXOR(F.col("band"))),
+                            sets, percent), "links")
     groups = connected_components(links.union(more))
     missed = stored(confirmed(_crowded_pairs(buckets, groups, sets, percent), sets, percent), "links")
     if not missed.isEmpty():
@@ -176,7 +176,7 @@ def _crowded_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, perce
         "id", "component", "size", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     from_end = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("shingle"))
-    early = stored(held.join(shared, "shingle").withColumn("left", F.row_number().over(from_end))
+    early = stored(join_few(held, shared, "shingle", "id").withColumn("left", F.row_number().over(from_end))
                    .withColumn("longest", F.expr(f"left * {100 + percent} div {percent} - n"))
                    .where(100 * F.col("longest") >= percent * F.col("n"))
                    .select("shingle", "id", "component", "size", "n", "longest"), "early-shingles")
@@ -184,7 +184,7 @@ def _crowded_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, perce
     most = (early.groupBy("shingle").agg(F.min("n").alias("shortest"), F.max(F.struct("size", "component")).alias("main"),
                                          F.min("component").alias("x"), F.max("component").alias("y"))
             .where("x < y").select("shingle", "shortest", F.col("main.component").alias("main")))
-    rows = early.join(most, "shingle").where("longest >= shortest")
+    rows = join_few(early, most, "shingle", "id").where("longest >= shortest")
     left, right = rows.where("component != main").alias("l"), rows.alias("r")
     fits = F.expr("l.shingle = r.shingle and l.component != r.component and l.n <= r.longest and r.n <= l.longest")
     return left.join(right, fits).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))

@@ -18,13 +18,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def with_extremes(df: DataFrame, key: str, value: str, *more: Column, salts: int = 4) -> DataFrame:
     """The rows whose ``key`` has several values, each with the ``least`` and ``most`` of them.
 
-    ``more`` are further aggregates of the key. All are combined before shuffling. The join back deals each key over ``salts`` partitions,
-    and its two sides are shuffled afresh, so Spark can split a hot key further.
+    ``more`` are further aggregates of the key. All are combined before shuffling.
     """
-    ends = (df.groupBy(key).agg(F.min(value).alias("least"), F.max(value).alias("most"), *more).where("least < most")
-            .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    ends = df.groupBy(key).agg(F.min(value).alias("least"), F.max(value).alias("most"), *more).where("least < most")
+    return join_few(df, ends, key, value, salts)
+
+
+def join_few(df: DataFrame, few: DataFrame, key: str, value: str, salts: int = 4) -> DataFrame:
+    """Join ``few``, which has at most one row for each ``key``, to the rows of ``df``.
+
+    Each key is dealt over ``salts`` partitions by ``value``, and both sides are shuffled afresh, so
+    Spark can split a hot key further.
+    """
+    copies = few.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = df.withColumn("__salt", F.pmod(F.xxhash64(value), F.lit(salts)).cast("int"))
-    return salted.join(ends, [key, "__salt"]).drop("__salt")
+    return salted.join(copies, [key, "__salt"]).drop("__salt")
 
 
 def with_positions(df: DataFrame, group: list[str], part: Column, order: list[Column], name: str) -> DataFrame:

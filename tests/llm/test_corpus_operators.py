@@ -73,6 +73,18 @@ def test_near_duplicates_from_one_template_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(want))
 
 
+def test_no_step_of_near_duplicates_joins_many_tables(docs, monkeypatch):
+    joins, store = [], near_duplicates.stored
+
+    def counted(df, label):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df, label)
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    assert near_duplicates.near_duplicates(docs, shingle_words=4).count() == docs.count()
+    assert len(joins) > 6 and max(joins) <= 5
+
+
 def test_text_statistics_equal_brute_force(docs):
     got = quality_rules.with_text_statistics(docs.drop("kept")).collect()
     assert len(got) == docs.count()
@@ -128,6 +140,20 @@ def test_item_without_its_last_words_is_found(spark):
     assert all(r["similarity"] == pytest.approx(46 / 55) for r in found)
 
 
+def test_benchmark_in_many_parts_gives_the_same_leaks(spark):
+    rng, shared = random.Random(9), " ".join(f"common{i}" for i in range(12))
+    items = [(i, sentence(rng, 18) + " " + shared + " " + sentence(rng, 6)) for i in range(40)]
+    texts = []
+    for i, text in items:  # some words changed, so that similarities lie on both sides of 0.8
+        words = text.split()
+        words[i % 18] = "changed"
+        texts.append((i, " ".join(words)))
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = ({(r["doc_id"], r["item_id"], r["similarity"]) for r in decontamination.find_leaks(
+        docs, benchmark, 0.7, max_items=n).collect()} for n in (100, 6))
+    assert whole == parts and 10 < len(whole) <= 40
+
+
 def test_block_index_finds_all_within_radius():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 256, (60, 8), dtype=np.uint8)
@@ -218,7 +244,7 @@ def test_each_speaker_gets_the_dialogue_as_assistant(spark):
 
 
 def test_url_rules_and_learned_verdicts(spark):
-    urls = [f"http://{'bets' if i % 2 else 'news'}{i}.example.{'net' if i % 2 else 'org'}/fr/{i}" for i in range(400)]
+    urls = [f"http://{'bets' if i % 2 else 'news'}{i}.example.{'net' if i % 2 else 'org'}/fr/{'abcde'[i // 2 % 5]}{i}" for i in range(400)]
     urls += ["http://bets9.example.com/fr/1", "http://news8.example.org/de/1", None, "no scheme", "x://HOST.Net?q", "http://evilnet/"]
     rules = [url_model.Rule("block", "net", "/"), url_model.Rule("allow", "org", "/fr/")]
     got = {r["page_id"]: r for r in url_model.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
@@ -228,6 +254,14 @@ def test_url_rules_and_learned_verdicts(spark):
         ("", "", None), ("", "", None), ("host.net", "", None), ("evilnet", "/", None)]
 
 
+def test_one_sided_rules_leave_other_urls_allowed(spark):
+    urls = [f"http://{'abc'[i % 3]}.org/{i}" for i in range(90)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for verdict in ("allow", "block"):
+        got = url_model.judge(pages, [url_model.Rule(verdict, "a.org", "/")]).collect()
+        assert {r["verdict"] for r in got if r["rule"] is None} == {"allow"} and len(got) == 90
+
+
 def test_urls_that_differ_in_long_runs_only_are_told_apart(spark):
     rng, kinds = random.Random(6), {"a": ["xmnoy", "zmnow"], "b": ["xmnow", "zmnoy"]}  # equal runs of three
     urls = [f"http://{h}.org/" + "-".join(rng.choice(kinds[h]) for _ in range(10)) for h in "ab" for _ in range(300)]
