@@ -35,9 +35,13 @@ def passing_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, also where ids repeat or are missing.
+
+    ``docs`` must be a stored table: rows are told apart by their place in its files.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    groups = near_duplicates.near_duplicates(rows.select("row", "doc.text"), "row")
+    return rows.join(groups.where("not kept").select("row"), "row", "left_anti").select("doc.*")
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
