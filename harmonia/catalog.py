@@ -19,6 +19,7 @@ from harmonia.operators import eras as E
 from harmonia.operators import extracts as S
 from harmonia.operators import reports as R
 from harmonia.operators import timelines as L
+from harmonia.operators import incidence as I
 from harmonia.operators.ancestors import concept_ancestor as _concept_ancestor
 from harmonia.operators.keys import append_extra_columns as _append_extra_columns
 from harmonia.plans.context import Conversion
@@ -305,6 +306,15 @@ def visit_home_location(spark, root):
     return L.visit_home_location(stored(visits, "visits"), conv.src("lds_address_history"), conv.ids_person, conv.ids_location)
 
 
+def condition_incidence(spark, root, first_year: int = 2015, last_year: int = 2024):
+    """New cases of every condition per site and year, against the time patients were observed."""
+    conv = full_conversion(spark, root)
+    core = conversion(spark, root)
+    spans = stored(I.observed_spans(conv.src("enrollment"), core.ids_person, first_year, last_year), "observed-spans")
+    onsets = core.routed_table("condition_occurrence").select("partner", "person_id", "condition_concept_id", "condition_start_date")
+    return I.condition_incidence(stored(onsets, "condition-onsets"), spans)
+
+
 def inpatient_stays(spark, root):
     """Hospital stays, with readmissions within 30 days."""
     conv = conversion(spark, root)

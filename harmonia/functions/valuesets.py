@@ -13,6 +13,7 @@ A key repeated in a set keeps its last value; a blank value is NULL.
 from __future__ import annotations
 
 import csv
+import json
 from functools import cache
 from importlib import resources
 
@@ -63,12 +64,11 @@ def value_set(name: str) -> dict[str, str | None]:
 
 
 def _map_literal(name: str) -> Column:
-    entries = value_set(name)
-    dtype = "string" if name in TEXT_SETS else "int"
-    pairs: list[Column] = []
-    for key, value in entries.items():
-        pairs += [F.lit(key), F.lit(value).cast(dtype)]
-    return F.create_map(*pairs)
+    """The set as one JSON literal, which the optimizer turns into a map once. A literal for each entry
+    would be analysed again in every step of a plan."""
+    is_text = name in TEXT_SETS
+    entries = {key: value if is_text or value is None else int(value) for key, value in value_set(name).items()}
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {'string' if is_text else 'int'}>")
 
 
 def recode(column: Column | str, name: str) -> Column:

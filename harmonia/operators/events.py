@@ -75,45 +75,73 @@ def _span(start: str, end: str, start_time: str | None = None, end_time: str | N
     return out
 
 
-def events_lab_result(lab: DataFrame, person: DataFrame, ids_lab: OwnIds, visit: DataFrame,
-                      run_ts: _dt.datetime) -> DataFrame:
-    df = _resolve(lab, person, ids_lab, "LAB_RESULT_CM_ID", "omop_id", visit)
-    values = {
-        **_span("RESULT_DATE", "RESULT_DATE", "RESULT_TIME", "RESULT_TIME"),
+def _lab_values() -> dict[str, Column]:
+    """What a lab result's event and that of its ordered procedure have in common."""
+    return {
         "common_data_type_concept_id": recode("LAB_RESULT_SOURCE", "lab_result_source_to_type"),
         "common_data_type_source_value": F.col("LAB_RESULT_SOURCE"),
+        "operator_concept_id": recode("RESULT_MODIFIER", "operator"),
+    }
+
+
+def _result_values(date: str = "RESULT_DATE", time: str = "RESULT_TIME") -> dict[str, Column]:
+    return {
+        **_span(date, date, time, time),
         "common_data_source_value": F.col("LAB_LOINC"),
         "pcornet_code_type": F.lit("LC"),
         "value_as_number": as_number("RESULT_NUM"),
         "value_as_concept_id": recode("RESULT_QUAL", "result_qual_to_value_as"),
         "unit_concept_id": recode("RESULT_UNIT", "result_unit_to_unit"),
         "unit_source_value": F.col("RESULT_UNIT"),
-        "operator_concept_id": recode("RESULT_MODIFIER", "operator"),
         "operator_source_value": F.col("RESULT_MODIFIER"),
         "range_low": F.col("NORM_RANGE_LOW"),
         "range_high": F.col("NORM_RANGE_HIGH"),
         "value_source_value": F.concat(F.col("RESULT_NUM"), F.lit(" - "), F.col("RESULT_QUAL")),
-        **_stamp(run_ts, "LAB_RESULT_CM"),
     }
-    return _finish(df, values)
 
 
-def events_lab_procedure(lab: DataFrame, person: DataFrame, ids_lab_px: OwnIds, visit: DataFrame,
-                         run_ts: _dt.datetime) -> DataFrame:
-    with_px = lab.where(F.col("LAB_PX").isNotNull())
-    df = _resolve(with_px, person, ids_lab_px, "LAB_RESULT_CM_ID", "omop_id", visit)
-    values = {
+def _order_values() -> dict[str, Column]:
+    return {
         **_span("LAB_ORDER_DATE", "LAB_ORDER_DATE"),
-        "common_data_type_concept_id": recode("LAB_RESULT_SOURCE", "lab_result_source_to_type"),
-        "common_data_type_source_value": F.col("LAB_RESULT_SOURCE"),
         "common_data_source_value": F.col("LAB_PX"),
         "pcornet_code_type": F.coalesce(collapse_null_flavors("LAB_PX_TYPE"), F.lit("NI")),
-        "operator_concept_id": recode("RESULT_MODIFIER", "operator"),
         "qualifier_concept_id": F.lit(44814650),
         "qualifier_source_value": F.lit("No Information"),
-        **_stamp(run_ts, "LAB_RESULT_CM_PX"),
     }
-    return _finish(df, values)
+
+
+def events_lab_result(lab: DataFrame, person: DataFrame, ids_lab: OwnIds, visit: DataFrame,
+                      run_ts: _dt.datetime) -> DataFrame:
+    df = _resolve(lab, person, ids_lab, "LAB_RESULT_CM_ID", "omop_id", visit)
+    return _finish(df, {**_lab_values(), **_result_values(), **_stamp(run_ts, "LAB_RESULT_CM")})
+
+
+def events_lab_procedure(lab: DataFrame, person: DataFrame, ids_lab_px: OwnIds, visit: DataFrame,
+                         run_ts: _dt.datetime) -> DataFrame:
+    with_px = lab.where(F.col("LAB_PX").isNotNull())
+    df = _resolve(with_px, person, ids_lab_px, "LAB_RESULT_CM_ID", "omop_id", visit)
+    return _finish(df, {**_lab_values(), **_order_values(), **_stamp(run_ts, "LAB_RESULT_CM_PX")})
+
+
+def events_lab(lab: DataFrame, person: DataFrame, ids_lab: DataFrame, ids_lab_px: DataFrame, visit: DataFrame,
+               run_ts: _dt.datetime) -> DataFrame:
+    """Both events of every lab result, in one pass: patient and visit are found once for a row,
+    which then becomes one event, or two if it names an ordered procedure."""
+    known = resolve_required(lab, person, "PATID", "PATID", "person_id", "person_id")
+    known = resolve_optional(known, visit, "ENCOUNTERID", "ENCOUNTERID", "visit_occurrence_id", "visit_occurrence_id",
+                             spread_by=["LAB_RESULT_CM_ID"])
+    kinds = F.when(F.col("LAB_PX").isNotNull(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    ids = [x.select("partner", "LAB_RESULT_CM_ID", "omop_id", F.lit(is_order).alias("is_order"))
+           for x, is_order in ((ids_lab, False), (ids_lab_px, True))]
+    df = resolve_own(known.withColumn("is_order", F.explode(kinds)), ids[0].union(ids[1]), ["LAB_RESULT_CM_ID", "is_order"], "omop_id", "common_id")
+    is_order = F.col("is_order")
+    df = df.withColumns({"_date": F.when(is_order, F.col("LAB_ORDER_DATE")).otherwise(F.col("RESULT_DATE")),
+                         "_time": F.when(~is_order, F.col("RESULT_TIME"))})
+    result, order, dated = _result_values("_date", "_time"), _order_values(), _span("_date", "_date")
+    own = {name: F.when(is_order, order.get(name, F.lit(None))).otherwise(result.get(name, F.lit(None)))
+           for name in {**result, **order} if name not in dated} | {name: result[name] for name in dated}
+    source = F.when(is_order, "LAB_RESULT_CM_PX").otherwise("LAB_RESULT_CM")
+    return _finish(df, {**_lab_values(), **own, **_stamp(run_ts, source)})
 
 
 def events_procedure(procedures: DataFrame, person: DataFrame, ids_px: OwnIds, visit: DataFrame,

@@ -239,6 +239,17 @@ class Conversion:
             events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
         return events
 
+    @cached_property
+    def events_lab(self) -> list[DataFrame]:
+        """Lab results and their ordered procedures, staged together unless ids are minted in place."""
+        ids = [self.own_ids(name) for name in ("ids_lab_result", "ids_lab_procedure")]
+        if not all(isinstance(x, DataFrame) for x in ids):
+            return [self.events_lab_result, self.events_lab_procedure]
+        events = C.events_lab(self.src("lab_result_cm"), self.ids_person, *ids, self.ids_visit, self.run_ts)
+        if self.vocabulary_units:
+            events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
+        return [events]
+
     @cached_property
     def events_lab_procedure(self):
         return C.events_lab_procedure(self.src("lab_result_cm"), self.ids_person, self.own_ids("ids_lab_procedure"),
@@ -287,7 +298,8 @@ class Conversion:
         """Every staged common event, from all sources present in this delivery."""
         if "common_events" in self.stored:
             return self.stored["common_events"]
-        return T.union_events([getattr(self, f"events_{s}") for s in self.event_sources()])
+        others = [getattr(self, f"events_{s}") for s in self.event_sources() if s not in ("lab_result", "lab_procedure")]
+        return T.union_events(self.events_lab + others)
 
     @cached_property
     def routed_events(self) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from harmonia import catalog
-from harmonia.operators import eras, eras_sql, timelines, timelines_sql
+from harmonia.operators import eras, eras_sql, incidence_sql, timelines, timelines_sql
 from harmonia.registry import DEFAULT_PARTNERS
 from tests.compare import assert_same, duck
 from tests.test_conversion import table
@@ -17,7 +17,7 @@ DAY = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
 @pytest.mark.parametrize("name, sql, left_out", [
     ("condition_era", eras_sql.CONDITION_ERA_SQL, "condition_era_id"), ("dose_era", eras_sql.DOSE_ERA_SQL, "dose_era_id"),
     ("record_timing_report", timelines_sql.RECORD_TIMING_REPORT_SQL, None), ("visit_home_location", timelines_sql.VISIT_HOME_LOCATION_SQL, None),
-    ("inpatient_stays", timelines_sql.INPATIENT_STAYS_SQL, None)])
+    ("inpatient_stays", timelines_sql.INPATIENT_STAYS_SQL, None), ("condition_incidence", incidence_sql.CONDITION_INCIDENCE_SQL, None)])
 def test_table_matches_sql(spark, request, tables, name, sql, left_out):
     root = request.getfixturevalue(tables)
     df = getattr(catalog, name)(spark, root)

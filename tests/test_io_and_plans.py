@@ -12,6 +12,7 @@ from harmonia import catalog
 from harmonia.operators import drugs as D
 from harmonia.operators import entities as E
 from harmonia.operators import crosswalks as K
+from harmonia.plans.context import Conversion
 from harmonia.registry import DEFAULT_PARTNERS
 from harmonia.schemas import EMPTY_TABLES, SOURCE_COLUMNS, TARGETS, empty_table, struct_of
 from harmonia.sources.delimited import chunk_sizes, read_delimited, write_chunked, write_delimited
@@ -85,12 +86,30 @@ def test_plans_stay_in_the_jvm(spark, sf0001, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def one_id(spark, *keys):
+    """A stored crosswalk with one made-up row."""
+    return spark.createDataFrame([("ARB", *keys, 1)], ", ".join(["partner string", *(f"{k} string" for k in keys), "omop_id long"]))
+
+
+def scans(df, column):
+    """How many file scans of the physical plan read ``column``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("FileScan" in line and f"{column}#" in line for line in plan.splitlines())
+
+
 def test_vital_table_is_scanned_once_for_all_measures(spark, sf0001):
-    df = catalog.events_vital(spark, sf0001)
-    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert text.count("Generate") >= 1
-    ids_part = catalog.ids_vital(spark, sf0001)
-    assert "Generate" in _plan(ids_part)
+    conv = catalog.conversion(spark, sf0001)
+    stored = Conversion(spark, conv.sources, conv.run_ts, stored={"ids_vital": one_id(spark, "VITALID", "data_type")})
+    assert scans(stored.events_vital, "MEASURE_DATE") == 1
+    assert "Generate" in _plan(catalog.ids_vital(spark, sf0001))
+
+
+def test_lab_table_is_scanned_once_for_both_of_its_events(spark, sf0001):
+    conv = catalog.conversion(spark, sf0001)
+    ids = one_id(spark, "LAB_RESULT_CM_ID")
+    stored = Conversion(spark, conv.sources, conv.run_ts, stored={"ids_lab_result": ids, "ids_lab_procedure": ids})
+    assert scans(stored.all_events, "RESULT_QUAL") == 1
+    assert scans(conv.routed_table("measurement"), "RESULT_QUAL") == 1
 
 
 def test_empty_tables_have_full_schemas(spark):
