@@ -14,7 +14,7 @@ from harmonia.operators import entities as E
 from harmonia.operators import crosswalks as K
 from harmonia.plans.context import Conversion
 from harmonia.registry import DEFAULT_PARTNERS
-from harmonia.schemas import EMPTY_TABLES, SOURCE_COLUMNS, TARGETS, empty_table, struct_of
+from harmonia.schemas import EMPTY_TABLES, TARGETS, empty_table, struct_of
 from harmonia.sources.delimited import chunk_sizes, read_delimited, write_chunked, write_delimited
 from harmonia.sources.jdbc import partner_predicates
 from tests.test_conversion import table
