@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.valuesets import recode
+from harmonia.operators.keys import resolve_optional
 
 CLINICAL_DOMAINS = ("Condition", "Drug", "Measurement", "Observation", "Procedure")
 ROUTED_DOMAINS = ("Condition", "Procedure", "Measurement", "Observation")
@@ -123,3 +124,15 @@ def with_vocabulary_units(events: DataFrame, unit_concepts: DataFrame) -> DataFr
     joined = events.join(unit_concepts, "unit_source_value", "left")
     filled = F.coalesce(F.col("unit_concept_id"), F.col("vocabulary_unit_concept_id"))
     return joined.withColumn("unit_concept_id", filled).drop("vocabulary_unit_concept_id").select(*events.columns)
+
+
+def with_site_units(events: DataFrame, site_units: DataFrame) -> DataFrame:
+    """Set ``unit_concept_id`` from the sites' own unit tables, which go before every shared list.
+
+    ``site_units`` has partner, unit_source_value (exact case) and unit_concept_id. A unit listed twice
+    keeps its least id; a NULL unit or id changes nothing.
+    """
+    listed = (site_units.where(F.col("unit_source_value").isNotNull()).groupBy("partner", "unit_source_value")
+              .agg(F.min(F.col("unit_concept_id").cast("int")).alias("unit_concept_id")))
+    joined = resolve_optional(events, listed, "unit_source_value", "unit_source_value", "unit_concept_id", "__site_unit")
+    return joined.withColumn("unit_concept_id", F.coalesce("__site_unit", "unit_concept_id")).select(*events.columns)

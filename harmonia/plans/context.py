@@ -79,14 +79,17 @@ class Conversion:
     ``stored`` holds crosswalks and maps written by an earlier job, which then take the
     place of recomputing them. ``mint_in_place`` gives fact rows their ids without building
     their crosswalks (same ids, fewer shuffles); it suits deliveries whose fact keys are
-    known to be unique, since every copy of a key meets in one task.
+    known to be unique, since every copy of a key meets in one task. Units of results are looked up in
+    a built-in list; ``vocabulary_units`` adds the vocabulary's UCUM concepts, and ``site_units`` (partner,
+    unit_source_value, unit_concept_id) holds the sites' own units, which go before both.
     """
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame],
                  run_timestamp: _dt.datetime | None = None, partners: Mapping[str, int] | None = None,
                  stored: Mapping[str, DataFrame] | None = None, vocabulary_units: bool = False,
-                 mint_in_place: bool = False):
+                 mint_in_place: bool = False, site_units: DataFrame | None = None):
         self.spark = spark
+        self.site_units = site_units
         self.mint_in_place = mint_in_place
         self.vocabulary_units = vocabulary_units
         self.sources = sources
@@ -231,13 +234,16 @@ class Conversion:
         return T.union_events(parts)
 
     # Staged events ---------------------------------------------------------------------
+    def _with_units(self, events: DataFrame) -> DataFrame:
+        if self.vocabulary_units:
+            events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
+        return events if self.site_units is None else V.with_site_units(events, self.site_units)
+
     @cached_property
     def events_lab_result(self):
         events = C.events_lab_result(self.src("lab_result_cm"), self.ids_person, self.own_ids("ids_lab_result"),
                                      self.ids_visit, self.run_ts)
-        if self.vocabulary_units:
-            events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
-        return events
+        return self._with_units(events)
 
     @cached_property
     def events_lab(self) -> list[DataFrame]:
@@ -246,9 +252,7 @@ class Conversion:
         if not all(isinstance(x, DataFrame) for x in ids):
             return [self.events_lab_result, self.events_lab_procedure]
         events = C.events_lab(self.src("lab_result_cm"), self.ids_person, *ids, self.ids_visit, self.run_ts)
-        if self.vocabulary_units:
-            events = V.with_vocabulary_units(events, V.unit_concepts_from_vocabulary(self.src("concept")))
-        return [events]
+        return [self._with_units(events)]
 
     @cached_property
     def events_lab_procedure(self):
@@ -282,13 +286,13 @@ class Conversion:
 
     @cached_property
     def events_obs_clin(self):
-        return C.events_obs_clin(self.src("obs_clin"), self.ids_person, self.own_ids("ids_obs_clin"),
-                                 self.ids_visit, self.ids_provider, self.run_ts)
+        return self._with_units(C.events_obs_clin(self.src("obs_clin"), self.ids_person, self.own_ids("ids_obs_clin"),
+                                                  self.ids_visit, self.ids_provider, self.run_ts))
 
     @cached_property
     def events_obs_gen(self):
-        return C.events_obs_gen(self.src("obs_gen"), self.ids_person, self.own_ids("ids_obs_gen"),
-                                self.ids_visit, self.ids_provider, self.run_ts)
+        return self._with_units(C.events_obs_gen(self.src("obs_gen"), self.ids_person, self.own_ids("ids_obs_gen"),
+                                                 self.ids_visit, self.ids_provider, self.run_ts))
 
     def event_sources(self) -> tuple[str, ...]:
         return C.EVENT_SOURCES + tuple(s for s in OPTIONAL_EVENT_SOURCES if self.has(s))

@@ -188,6 +188,28 @@ def test_vocabulary_units_fill_unlisted_units(spark):
     assert got == [("U/L", 8645), ("mg/dL", 8840)]
 
 
+def test_site_units_go_before_shared_units_within_their_site(spark):
+    from harmonia.operators.vocabulary import with_site_units
+    events = spark.createDataFrame([(1, "ARB", "U", None), (2, "ARB", "mg/dL", 8840), (3, "BLM", "U", None), (4, "ARB", "u", None),
+                                    (5, "ARB", None, None), (6, "ARB", "g", 8504)],
+                                   "common_id long, partner string, unit_source_value string, unit_concept_id int")
+    units = spark.createDataFrame([("ARB", "U", 8510), ("ARB", "U", 8645), ("ARB", "mg/dL", 8753), ("ARB", None, 1), ("ARB", "g", None)],
+                                  "partner string, unit_source_value string, unit_concept_id long")
+    found = with_site_units(events, units)
+    assert found.schema == events.schema
+    assert {r["common_id"]: r["unit_concept_id"] for r in found.collect()} == {1: 8510, 2: 8753, 3: None, 4: None, 5: None, 6: 8504}
+
+
+def test_conversion_applies_site_units_to_lab_results(spark, sf0001):
+    from harmonia.plans.context import Conversion
+    units = spark.createDataFrame([("ARB", "mg/dL", 1)], "partner string, unit_source_value string, unit_concept_id int")
+    conv = Conversion.from_path(spark, sf0001, site_units=units)
+    own = F.col("unit_concept_id").eqNullSafe(F.lit(1))
+    listed = F.col("unit_source_value").eqNullSafe(F.lit("mg/dL")) & (F.col("partner") == "ARB")
+    counts = conv.events_lab_result.select(F.count_if(own), F.count_if(own != listed)).first()
+    assert counts[0] > 0 and counts[1] == 0
+
+
 def test_null_optional_keys_are_spread_over_join_tasks(spark):
     from harmonia.operators.keys import resolve_optional
 
