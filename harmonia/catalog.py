@@ -306,6 +306,15 @@ def visit_home_location(spark, root):
     return L.visit_home_location(stored(visits, "visits"), conv.src("lds_address_history"), conv.ids_person, conv.ids_location)
 
 
+def inferred_visits(spark, root):
+    """Clinical events that name no delivered visit, with the visit during which they happened, if any."""
+    conv = conversion(spark, root)
+    columns = ["partner", "mapped_from", "common_id", "person_id", "event_start_date", "visit_occurrence_id"]
+    unlinked = stored(conv.all_events.where("visit_occurrence_id is null").select(*columns), "events-without-visit")
+    visits = conv.visit_occurrence.select("partner", "person_id", "visit_occurrence_id", "visit_start_date", "visit_end_date")
+    return L.infer_visits(unlinked, visits)
+
+
 def condition_incidence(spark, root, first_year: int = 2015, last_year: int = 2024):
     """New cases of every condition per site and year, against the time patients were observed."""
     conv = full_conversion(spark, root)

@@ -77,6 +77,25 @@ def visit_home_location(visits: DataFrame, addresses: DataFrame, ids_person: Dat
         "partner", "visit_occurrence_id", "person_id", "visit_start_date", "home.location_id", "home.zip", "home.address_start_date")
 
 
+def infer_visits(events: DataFrame, visits: DataFrame) -> DataFrame:
+    """Common events, where those that name no visit get the one during which they happened.
+
+    Of several visits of the patient on that day the one that started last counts, then the one that
+    ended first, then the least id. A visit that ends before it starts, or on an unknown date, lasts for
+    its first day; one whose start is unknown is not used. Events on an unknown date, or on a day without a visit, stay without one. Patients'
+    days and visits are made distinct before they meet. Both tables are read twice or more: pass stored ones.
+    """
+    keys = ["partner", "person_id", "event_start_date"]
+    days = events.where(F.col("visit_occurrence_id").isNull() & (F.col("event_start_date") != F.lit(EVENT_SENTINEL))).select(*keys).distinct()
+    spans = (visits.where(F.col("visit_start_date") != F.lit(EVENT_SENTINEL))
+             .groupBy("partner", "person_id", "visit_start_date", F.greatest("visit_start_date", "visit_end_date").alias("until"))
+             .agg(F.min("visit_occurrence_id").alias("id")))
+    nearest = F.min(F.struct(F.datediff("event_start_date", "visit_start_date").alias("after"), "until", "id"))
+    found = (days.join(spans, keys[:2]).where("event_start_date between visit_start_date and until")
+             .groupBy(*keys).agg(nearest["id"].alias("__visit")))
+    return events.join(found, keys, "left").withColumn("visit_occurrence_id", F.coalesce("visit_occurrence_id", "__visit")).select(*events.columns)
+
+
 def inpatient_stays(encounter: DataFrame, ids_person: DataFrame) -> DataFrame:
     """Hospital encounters that share a day joined into stays, marked if a readmission follows within 30 days.
 

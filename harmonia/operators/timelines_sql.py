@@ -6,6 +6,7 @@ from harmonia.functions.sql_fragments import parse_date_sql
 from harmonia.operators import crosswalks_sql as X
 from harmonia.operators.entities_sql import VISIT_OCCURRENCE_SQL
 from harmonia.operators.eras_sql import joined_sql
+from harmonia.operators.routing_sql import EVENTS_SQL
 
 _FACTS = "\nUNION ALL\n".join(
     f"SELECT partner, PATID, '{name}' AS fact_table, {parse_date_sql(date)} AS day FROM {table}"
@@ -50,6 +51,19 @@ SELECT partner, visit_occurrence_id, person_id, visit_start_date, location_id, z
 FROM v LEFT JOIN best ON best.n = v.n AND place = 1
 """
 
+INFERRED_VISITS_SQL = f"""
+WITH e AS MATERIALIZED (SELECT row_number() OVER () AS n, partner, mapped_from, common_id, person_id, event_start_date
+                        FROM ({EVENTS_SQL}) WHERE visit_occurrence_id IS NULL),
+v AS MATERIALIZED (SELECT partner, person_id, visit_occurrence_id AS id, visit_start_date AS s, visit_end_date AS u FROM ({VISIT_OCCURRENCE_SQL})
+      WHERE visit_start_date <> DATE '1900-01-01'),
+best AS (SELECT n, id, row_number() OVER (PARTITION BY n ORDER BY s DESC, greatest(s, u), id) AS place
+         FROM e JOIN v ON v.partner = e.partner AND v.person_id = e.person_id
+          AND (event_start_date = s OR event_start_date BETWEEN s AND u)
+         WHERE event_start_date <> DATE '1900-01-01')
+SELECT partner, mapped_from, common_id, e.person_id, event_start_date, id AS visit_occurrence_id
+FROM e LEFT JOIN best ON best.n = e.n AND place = 1
+"""
+
 _STAY_ROWS = f"""
 SELECT *, coalesce(discharge, s) AS e
 FROM (SELECT f.partner, p.person_id, f.ENCOUNTERID AS id, {parse_date_sql('f.ADMIT_DATE')} AS s,

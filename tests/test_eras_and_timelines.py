@@ -17,6 +17,7 @@ DAY = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
 @pytest.mark.parametrize("name, sql, left_out", [
     ("condition_era", eras_sql.CONDITION_ERA_SQL, "condition_era_id"), ("dose_era", eras_sql.DOSE_ERA_SQL, "dose_era_id"),
     ("record_timing_report", timelines_sql.RECORD_TIMING_REPORT_SQL, None), ("visit_home_location", timelines_sql.VISIT_HOME_LOCATION_SQL, None),
+    ("inferred_visits", timelines_sql.INFERRED_VISITS_SQL, None),
     ("inpatient_stays", timelines_sql.INPATIENT_STAYS_SQL, None), ("condition_incidence", incidence_sql.CONDITION_INCIDENCE_SQL, None)])
 def test_table_matches_sql(spark, request, tables, name, sql, left_out):
     root = request.getfixturevalue(tables)
@@ -33,6 +34,21 @@ def test_drug_eras_match_days_counted_one_by_one(spark, odd, tmp_path):
     assert_same(df, duck(odd), sql, [c for c in df.columns if c != "drug_era_id"])
 
 
+def test_events_without_a_visit_get_the_one_they_happened_in(spark):
+    visits = spark.createDataFrame(
+        [("ARB", 1, 11, DAY(0), DAY(20)), ("ARB", 1, 12, DAY(5), DAY(9)), ("ARB", 1, 14, DAY(5), DAY(7)), ("ARB", 1, 13, DAY(5), DAY(7)),
+         ("ARB", 1, 15, DAY(30), DAY(29)), ("ARB", 1, 16, dt.date(1900, 1, 1), DAY(90)), ("BLM", 1, 17, DAY(40), DAY(40))],
+        "partner string, person_id long, visit_occurrence_id long, visit_start_date date, visit_end_date date")
+    on = [(1, DAY(4), None), (2, DAY(6), None), (3, DAY(8), None), (4, DAY(10), None), (5, DAY(30), None), (6, DAY(29), None),
+          (7, DAY(40), None), (8, dt.date(1900, 1, 1), None), (9, DAY(6), 99), (2, DAY(6), None)]
+    events = spark.createDataFrame([("ARB", 1, *e) for e in on],
+                                   "partner string, person_id long, common_id long, event_start_date date, visit_occurrence_id long")
+    found = timelines.infer_visits(events, visits)
+    assert found.schema == events.schema
+    assert sorted((r["common_id"], r["visit_occurrence_id"]) for r in found.collect()) == [
+        (1, 11), (2, 13), (2, 13), (3, 12), (4, 11), (5, 15), (6, None), (7, None), (8, None), (9, 99)]
+
+
 def occurrences(spark, spans):
     rows = [("ARB", 1, concept, n, DAY(a), DAY(b)) for n, (concept, a, b) in enumerate(spans)]
     return spark.createDataFrame(rows, "partner string, person_id long, condition_concept_id int, condition_occurrence_id long, "
