@@ -57,7 +57,7 @@ def test_codes_that_no_event_is_routed_by_go_first(spark):
     assert {r.DIAGNOSISID for r in with_routed_codes(diagnoses, CODE_COLUMNS["diagnosis"], codes).collect()} == {"0", "1"}
 
 
-@pytest.mark.parametrize("name", ["measurement", "observation", "condition_occurrence"])
+@pytest.mark.parametrize("name", ["measurement", "observation", "condition_occurrence", "procedure_occurrence"])
 def test_events_are_not_shuffled_by_code(spark, sf0001, name):
     plan = getattr(catalog, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(common_data_source_value" not in plan
