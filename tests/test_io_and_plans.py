@@ -166,6 +166,14 @@ def test_death_and_observation_period(spark):
     assert (op[0].observation_period_id // 100) % 100 == 16
 
 
+def test_observation_periods_send_no_crosswalk_to_every_task(spark):
+    enr = table(spark, "enrollment", [{"PATID": "A", "partner": "ARB", "ENR_START_DATE": "2020-01-01", "ENR_BASIS": "I"}])
+    person = K.ids_person(table(spark, "demographic", [{"PATID": "A", "partner": "ARB"}]), DEFAULT_PARTNERS)
+    periods = E.observation_period(enr, person, K.ids_enrollment(enr, DEFAULT_PARTNERS), RUN_TS)
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_cdm_source_uses_vocabulary_version_without_collect(spark):
     harvest = table(spark, "harvest", [{"partner": "ARB", "DATAMART_NAME": "Site A", "DATAMARTID": "A1",
                                         "REFRESH_ENCOUNTER_DATE": "2023-09-01"}])
