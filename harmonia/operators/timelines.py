@@ -36,7 +36,8 @@ def record_timing_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Records are first counted by patient and day. Then each patient's days and enrollments are put in
     order once: a day is enrolled if the latest end among the periods that have started is not before
-    it. So no record meets more than one row of another table.
+    it. So no record meets more than one row of another table. Life spans are found in the same order,
+    so that a task sorts and holds its rows only once.
     """
     parts = [tables[name].groupBy("partner", "PATID", parse_date(column).alias("day")).agg(F.count(F.lit(1)).alias("records"))
              .withColumn("fact_table", F.lit(name)) for name, column in RECORD_DATES.items() if name in tables]
@@ -44,8 +45,9 @@ def record_timing_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts.append(tables["death"].select("partner", "PATID", parse_date("DEATH_DATE").alias("death")))
     parts.append(tables["enrollment"].select("partner", "PATID", parse_date("ENR_START_DATE").alias("day"),
                                              F.coalesce(parse_date("ENR_END_DATE"), F.lit(FOREVER)).alias("enrolled_to")).where("day is not null"))
-    patient = Window.partitionBy("partner", "PATID")
-    started = patient.orderBy("day", F.col("fact_table").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy("partner", "PATID").orderBy("day", F.col("fact_table").isNotNull())
+    patient = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    started = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
         "partner", "fact_table", "day", "records", F.min("birth").over(patient).alias("born"), F.max("death").over(patient).alias("died"),
         F.max("enrolled_to").over(started).alias("enrolled_to"))

@@ -93,5 +93,7 @@ def test_records_are_timed_once_each(spark):
         "enrollment": spark.createDataFrame(enrollment, "partner string, PATID string, ENR_START_DATE string, ENR_END_DATE string"),
         "vital": table(spark, "vital", [patient | {"MEASURE_DATE": d} for d in dates] * 2 + [{"partner": "ARB", "MEASURE_DATE": "2020-01-05"}]),
         "encounter": table(spark, "encounter", [patient])}
-    found = {tuple(r) for r in timelines.record_timing_report(tables).collect()}
-    assert found == {("ARB", "vital", 15, 2, 2, 7), ("ARB", "encounter", 0, 0, 0, 0)}
+    report = timelines.record_timing_report(tables)
+    assert {tuple(r) for r in report.collect()} == {("ARB", "vital", 15, 2, 2, 7), ("ARB", "encounter", 0, 0, 0, 0)}
+    # Each window holds all rows of its task.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
