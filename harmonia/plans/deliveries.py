@@ -52,9 +52,12 @@ def _counted(rows: DataFrame, key: str, side: str) -> DataFrame:
 
 
 def _digest(rows: DataFrame) -> Column:
-    """A digest of all columns by name, with each value's length before it."""
+    """A digest of all columns by name, with each value's length before it.
+
+    It is never NULL, so that a join on it does not first filter by it, which would digest every row again.
+    """
     text = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in sorted(rows.columns)]
-    return F.unhex(F.sha2(F.concat(*text), 256))
+    return F.coalesce(F.unhex(F.sha2(F.concat(*text), 256)), F.lit(b""))
 
 
 def delivery_changes(old: DataFrame, new: DataFrame, key: str, path: str) -> DataFrame:

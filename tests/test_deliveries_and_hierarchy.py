@@ -72,6 +72,14 @@ def test_changes_equal_pairing_rows_by_hand(spark, tmp_path):
         assert again == left[side]
 
 
+def test_rows_are_digested_once_for_a_join(spark):
+    rows = spark.createDataFrame([("ARB", None), ("ARB", "")], "partner string, note string")
+    digested = rows.withColumn("digest", deliveries._digest(rows))
+    assert digested.distinct().count() == 2
+    plan = digested.join(digested.select("digest").distinct(), "digest", "left_semi")._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull" not in plan.lower()
+
+
 def test_streamed_counts_survive_stops_and_late_results(spark, tmp_path):
     arrivals, out, progress = (str(tmp_path / n) for n in ("arrivals", "out", "progress"))
     rows = [("718-7", "2020-01-01", "positive"), ("718-7", "2020-1-1", "NEGATIVE"), ("718-7", "2020-02-30", "POSITIVE"), (None, None, None)]
