@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from harmonia.operators.crosswalks import new_ids
 from harmonia.operators.routing import ROUTERS
 from harmonia.plans.context import CONCEPT_MAPS, CROSSWALKS, OPTIONAL_CROSSWALKS, Conversion
-from harmonia.plans.storage import exists, finish_run, latest_run, new_run, write_table
+from harmonia.plans.storage import exists, finish_run, latest_run, new_run, side_by_side, write_table
 from harmonia.registry import DEFAULT_PARTNERS
 from harmonia.schemas import EMPTY_TABLES, SOURCE_COLUMNS, TARGETS, VOCABULARY_SCHEMAS
 from harmonia.sources.delimited import read_delimited, read_typed
@@ -52,16 +52,16 @@ def land_source_extracts(spark: SparkSession, extract_root: str, out_root: str,
     """Read headed TSV extracts laid out as ``extract_root/<table>/<partner>/<files>`` and store
     each table as Parquet partitioned by partner. Returns (table_name, partner, rows) of what
     was stored."""
-    counts = []
-    for table in tables:
+    def land(table: str) -> DataFrame:
         columns = [c for c in SOURCE_COLUMNS[table] if c != "partner"]
         df = read_delimited(spark, f"{extract_root}/{table}/*", columns, multi_line, _key_columns(table), "partner")
-        df = df.withColumn("partner", F.regexp_replace("partner", "^partner=", ""))
+        df = df.withColumn("partner", F.expr("if(startswith(partner, 'partner='), substring(partner, 9), partner)"))
         write_table(df, f"{out_root}/{table}", ("partner",))
         stored = spark.read.parquet(f"{out_root}/{table}")
-        counts.append(stored.groupBy("partner").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(table).alias("table_name"), "partner", "rows"))
-    return _union(counts)
+        return stored.groupBy("partner").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table).alias("table_name"), "partner", "rows")
+
+    return _union(side_by_side(spark, land, tables))
 
 
 def land_vocabulary(spark: SparkSession, export_root: str, out_root: str,

@@ -44,7 +44,9 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Seq
             raise ValueError(f"missing required columns {missing} in {folders}")
         text = [(F.col(f"`{c}`").cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c)
                 for c in columns or df.columns]
-        folder = [F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+$", 1).alias(folder_column)] if folder_column else []
+        # Cut at its slashes, since searching every row's path for a pattern takes about as long as parsing the row.
+        name = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1)
+        folder = [name.alias(folder_column)] if folder_column else []
         parts.append(df.select(*folder, *text))
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
 

@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from harmonia import catalog
 from harmonia.operators import drugs as D
 from harmonia.operators import entities as E
 from harmonia.operators import crosswalks as K
+from harmonia.plans import jobs
 from harmonia.plans.context import Conversion
+from harmonia.plans.storage import side_by_side
 from harmonia.registry import DEFAULT_PARTNERS
 from harmonia.schemas import EMPTY_TABLES, TARGETS, empty_table, struct_of
 from harmonia.sources.delimited import chunk_sizes, read_delimited, write_chunked, write_delimited
@@ -47,6 +50,35 @@ def test_sites_with_different_column_orders_keep_their_columns(spark):
     assert {tuple(r) for r in back.collect()} == {*first, ("03", "x", "UN")}
 
 
+def test_landing_searches_no_row_for_its_site_by_pattern(spark):
+    # Made-up patients; the site's name comes from the folder, with or without a column name before it.
+    root, out = scratch(), scratch()
+    for folder in ("partner=ARB", "BLM"):
+        write_delimited(spark.createDataFrame([("1",), ("2",)], "PATID string"), f"{root}/demographic/{folder}")
+    counts = jobs.land_source_extracts(spark, root, out, ["demographic"])
+    assert sorted(tuple(r) for r in counts.collect()) == [("demographic", "ARB", 2), ("demographic", "BLM", 2)]
+    assert "regexp" not in _plan(read_delimited(spark, f"{root}/demographic/*", ["PATID"], folder_column="partner"))
+
+
+def test_steps_run_side_by_side_and_stop_at_a_failure(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def step(i):
+        both.wait()
+        return spark.range(i).count()
+
+    assert side_by_side(spark, step, [3, 5], at_once=2) == [3, 5]
+    begun = []
+
+    def failing(i):
+        begun.append(i)
+        raise ValueError(i)
+
+    with pytest.raises(ValueError):
+        side_by_side(spark, failing, [1], at_once=1)
+    assert begun == [1]
+
+
 def test_chunk_sizes_of_an_empty_table(spark):
     path = os.path.join(scratch(), "none")
     write_chunked(spark.createDataFrame([], "PATID string"), path, 10)
